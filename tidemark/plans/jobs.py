@@ -8,9 +8,9 @@ DataFrame; nothing is collected.  Queries over Silver rows read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import dedup, prices, quality
+from tidemark.operators import catalog, compare, dedup, news, prices, quality, sentiment, series
 from tidemark.sources.tables import read_table
 
 
@@ -97,3 +97,184 @@ def intraday_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_sample(spark: SparkSession, root: str) -> DataFrame:
     return prices.silver_sample(silver_rows(spark, root))
+
+
+# Shared Gold inputs of the serving queries.
+
+def news_volume_table(spark: SparkSession, root: str) -> DataFrame:
+    return news.news_volume(silver_rows(spark, root))
+
+
+def headlines_table(spark: SparkSession, root: str) -> DataFrame:
+    return news.news_headlines(silver_rows(spark, root))
+
+
+def sentiment_daily_table(spark: SparkSession, root: str) -> DataFrame:
+    return news.news_sentiment_daily(headlines_table(spark, root), daily_returns_table(spark, root))
+
+
+def intraday_table(spark: SparkSession, root: str) -> DataFrame:
+    return prices.intraday_prices(silver_rows(spark, root))
+
+
+def symbols_table(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.list_symbols(daily_prices_table(spark, root), news_volume_table(spark, root))
+
+
+def merged_symbols_table(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.merge_symbol_sources(symbols_table(spark, root))
+
+
+def recent_returns_table(spark: SparkSession, root: str) -> DataFrame:
+    return series.recent_rows(daily_returns_table(spark, root))
+
+
+def metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    daily = daily_prices_table(spark, root)
+    return compare.comparison_metrics(daily_returns_table(spark, root), catalog.latest_close(daily),
+                                      news_volume_table(spark, root), compare.all_tickers(daily))
+
+
+# News and tone.
+
+def news_volume(spark: SparkSession, root: str) -> DataFrame:
+    return news_volume_table(spark, root)
+
+
+def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Tone of every news row with a headline."""
+    rows = quality.route_records(silver_rows(spark, root), "news").filter(
+        F.col("headline").isNotNull())
+    return sentiment.score_sentiment(
+        rows.select("external_id", "ticker", "date", "source", "headline"))
+
+
+def news_headlines(spark: SparkSession, root: str) -> DataFrame:
+    return headlines_table(spark, root)
+
+
+def news_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_daily_table(spark, root)
+
+
+def sentiment_lead_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return news.sentiment_lead_pairs(sentiment_daily_table(spark, root))
+
+
+def sentiment_impact(spark: SparkSession, root: str) -> DataFrame:
+    return news.sentiment_impact(news.sentiment_lead_pairs(sentiment_daily_table(spark, root)))
+
+
+def tone_counts(spark: SparkSession, root: str) -> DataFrame:
+    return news.tone_counts(headlines_table(spark, root))
+
+
+def filter_headlines(spark: SparkSession, root: str) -> DataFrame:
+    return news.filter_headlines(headlines_table(spark, root))
+
+
+def headline_terms(spark: SparkSession, root: str) -> DataFrame:
+    return news.headline_terms(headlines_table(spark, root))
+
+
+def headline_feed(spark: SparkSession, root: str) -> DataFrame:
+    return news.headline_feed(headlines_table(spark, root))
+
+
+def news_markers(spark: SparkSession, root: str) -> DataFrame:
+    return news.news_markers(headlines_table(spark, root), daily_prices_table(spark, root))
+
+
+def sentiment_series(spark: SparkSession, root: str) -> DataFrame:
+    return news.sentiment_series(sentiment_daily_table(spark, root))
+
+
+# Catalogue and coverage.
+
+def list_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return symbols_table(spark, root)
+
+
+def merge_symbol_sources(spark: SparkSession, root: str) -> DataFrame:
+    return merged_symbols_table(spark, root)
+
+
+def search_symbols(spark: SparkSession, root: str, text: str = "K") -> DataFrame:
+    return catalog.search_symbols(merged_symbols_table(spark, root), text)
+
+
+def most_newsworthy(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.most_newsworthy(merged_symbols_table(spark, root))
+
+
+def best_covered_tickers(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
+    return catalog.best_covered_tickers(daily_prices_table(spark, root), n)
+
+
+def latest_close(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.latest_close(daily_prices_table(spark, root))
+
+
+def warehouse_overview(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.warehouse_overview(daily_prices_table(spark, root))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.source_mix(daily_prices_table(spark, root))
+
+
+def available_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.available_intervals(intraday_table(spark, root))
+
+
+def symbol_stats(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.symbol_stats(daily_prices_table(spark, root), headlines_table(spark, root))
+
+
+# Chart series.
+
+def recent_rows(spark: SparkSession, root: str) -> DataFrame:
+    return recent_returns_table(spark, root)
+
+
+def ohlcv_series(spark: SparkSession, root: str) -> DataFrame:
+    return series.ohlcv_series(daily_prices_table(spark, root))
+
+
+def intraday_series(spark: SparkSession, root: str, interval: str = "5m") -> DataFrame:
+    return series.intraday_series(intraday_table(spark, root), interval)
+
+
+def trailing_range(spark: SparkSession, root: str, range_: str = "3M") -> DataFrame:
+    return series.trailing_range(daily_prices_table(spark, root), range_)
+
+
+def range_stats(spark: SparkSession, root: str, range_: str = "3M") -> DataFrame:
+    return series.range_stats(series.trailing_range(daily_prices_table(spark, root), range_))
+
+
+# Comparison.
+
+def comparison_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics_table(spark, root)
+
+
+def radar_scores(spark: SparkSession, root: str) -> DataFrame:
+    return compare.radar_scores(metrics_table(spark, root))
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return compare.correlation_matrix(recent_returns_table(spark, root))
+
+
+def return_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return compare.return_histogram(recent_returns_table(spark, root))
+
+
+def return_density(spark: SparkSession, root: str) -> DataFrame:
+    return compare.return_density(recent_returns_table(spark, root))
+
+
+def returns_with_prices(spark: SparkSession, root: str) -> DataFrame:
+    daily = daily_prices_table(spark, root)
+    return compare.returns_with_prices(daily_returns_table(spark, root), prices.primary_source(daily))
