@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.scalars import asset_kind
+from tidemark.operators.prices import INTRADAY_PRICES_CTE, PRICES_CTES
 from tidemark.session import allow_group_limit
 
 
@@ -129,3 +130,76 @@ def symbol_stats(prices: DataFrame, headlines: DataFrame, tickers: list[str] | N
                     "first_date", "last_date", "sources",
                     F.coalesce("headlines", F.lit(0)).cast("bigint").alias("headlines"),
                     "avg_sentiment"))
+
+
+# DuckDB forms over ``bronze_records``, built on the daily price CTEs.
+NEWS_VOLUME_CTE = """news_volume AS (
+  SELECT date, ticker, count(*) AS headline_count FROM silver_rows
+  WHERE source_type IN ('crypto_news', 'news') AND ticker IS NOT NULL GROUP BY date, ticker
+)"""
+
+LATEST_CLOSE_CTE = """latest_close AS (
+  SELECT ticker, date, source, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC, source DESC) AS rn
+    FROM daily_prices) WHERE rn = 1
+)"""
+
+LIST_SYMBOLS_CTE = """list_symbols AS (
+  SELECT s.ticker, s.source, s.price_rows, s.first_date, s.last_date, s.latest_close,
+         CAST(coalesce(n.news_rows, 0) AS BIGINT) AS news_rows
+  FROM (SELECT ticker, source, count(*) AS price_rows, min(date) AS first_date,
+               max(date) AS last_date, arg_max(close, date) AS latest_close
+        FROM daily_prices GROUP BY ticker, source) s
+  LEFT JOIN (SELECT ticker, sum(headline_count) AS news_rows FROM news_volume GROUP BY ticker) n
+    ON s.ticker = n.ticker
+)"""
+
+MERGED_SYMBOLS_CTE = """merged_symbols AS (
+  SELECT ticker, min(source) AS source,
+         CASE WHEN min(source) LIKE '%\\_etf' ESCAPE '\\' THEN 'ETF'
+              WHEN min(source) LIKE '%\\_stock' ESCAPE '\\' THEN 'Stock' ELSE 'Crypto' END AS kind,
+         CAST(sum(price_rows) AS BIGINT) AS price_rows, CAST(max(news_rows) AS BIGINT) AS news_rows,
+         min(first_date) AS first_date, max(last_date) AS last_date,
+         arg_min(latest_close, source) AS latest_close
+  FROM list_symbols GROUP BY ticker
+)"""
+
+CATALOG_CTES = f"{PRICES_CTES},\n{NEWS_VOLUME_CTE},\n{LIST_SYMBOLS_CTE},\n{MERGED_SYMBOLS_CTE}"
+
+NEWS_VOLUME_SQL = f"WITH {PRICES_CTES},\n{NEWS_VOLUME_CTE} SELECT * FROM news_volume"
+LATEST_CLOSE_SQL = f"WITH {PRICES_CTES},\n{LATEST_CLOSE_CTE} SELECT * FROM latest_close"
+LIST_SYMBOLS_SQL = f"WITH {CATALOG_CTES} SELECT * FROM list_symbols"
+MERGE_SYMBOL_SOURCES_SQL = f"WITH {CATALOG_CTES} SELECT * FROM merged_symbols"
+
+SEARCH_SYMBOLS_SQL = f"""WITH {CATALOG_CTES},
+matches AS (SELECT ticker FROM merged_symbols WHERE contains(ticker, 'K'))
+SELECT ticker, (SELECT count(*) FROM matches) AS match_count FROM matches ORDER BY ticker LIMIT 60"""
+
+MOST_NEWSWORTHY_SQL = f"""WITH {CATALOG_CTES}
+SELECT CAST(row_number() OVER (ORDER BY news_rows DESC, ticker ASC NULLS FIRST) AS INTEGER) AS rank,
+       ticker, news_rows
+FROM merged_symbols ORDER BY news_rows DESC, ticker ASC NULLS FIRST LIMIT 3"""
+
+BEST_COVERED_TICKERS_SQL = f"""WITH {PRICES_CTES}
+SELECT CAST(row_number() OVER (ORDER BY price_rows DESC, ticker) AS INTEGER) AS rank, ticker, price_rows
+FROM (SELECT ticker, count(*) AS price_rows FROM daily_prices WHERE ticker IS NOT NULL GROUP BY ticker)
+ORDER BY price_rows DESC, ticker LIMIT 25"""
+
+WAREHOUSE_OVERVIEW_SQL = f"""WITH {PRICES_CTES}
+SELECT count(DISTINCT ticker) AS tickers, count(DISTINCT date) AS dates,
+       min(date) AS first_date, max(date) AS last_date FROM daily_prices"""
+
+SOURCE_MIX_SQL = f"""WITH {PRICES_CTES}
+SELECT source, rows, tickers, rows / sum(rows) OVER () AS share FROM (
+  SELECT source, count(*) AS rows, count(DISTINCT ticker) AS tickers FROM daily_prices
+  GROUP BY source ORDER BY rows DESC, source LIMIT 12)"""
+
+AVAILABLE_INTERVALS_SQL = f"""WITH {PRICES_CTES},\n{INTRADAY_PRICES_CTE}
+SELECT ticker, list_filter([CASE WHEN n1 > 1 THEN '1m' END, CASE WHEN n5 > 1 THEN '5m' END,
+                            CASE WHEN n15 > 1 THEN '15m' END, CASE WHEN n60 > 1 THEN '1h' END],
+                           lambda x: x IS NOT NULL) AS intervals
+FROM (SELECT ticker, count(*) FILTER (WHERE "interval" = '1m') AS n1,
+             count(*) FILTER (WHERE "interval" = '5m') AS n5,
+             count(*) FILTER (WHERE "interval" = '15m') AS n15,
+             count(*) FILTER (WHERE "interval" = '1h') AS n60
+      FROM intraday_prices GROUP BY ticker)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.scalars import NEGATIVE_BOUND, POSITIVE_BOUND, sentiment_label
-from tidemark.operators.quality import route_records
+from tidemark.operators.quality import SILVER_ROWS_CTE, route_records
 from tidemark.operators.sentiment import score_sentiment
 from tidemark.session import allow_group_limit
 
@@ -189,3 +189,22 @@ def sentiment_series(sentiment_daily: DataFrame, tickers: list[str] | None = Non
                        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                          for c in ("headline_count", "positive_count", "negative_count")],
                        "return_pct")
+
+
+# DuckDB form of the word counts: they depend on which headlines are kept,
+# not on their scores.
+KEPT_HEADLINES_CTE = """kept_headlines AS (
+  SELECT date, ticker, headline, url, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC, external_id NULLS FIRST,
+             ingested_at NULLS FIRST, headline NULLS FIRST, url NULLS FIRST, source NULLS FIRST) AS rn
+    FROM silver_rows
+    WHERE source_type IN ('crypto_news', 'news') AND headline IS NOT NULL AND ticker IS NOT NULL)
+  WHERE rn <= 2000
+)"""
+
+HEADLINE_TERMS_SQL = f"""WITH {SILVER_ROWS_CTE},\n{KEPT_HEADLINES_CTE},
+terms AS (SELECT unnest(regexp_split_to_array(lower(headline), '[^a-z'']+')) AS term FROM kept_headlines)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, term) AS INTEGER) AS rank, term, count(*) AS count
+FROM terms
+WHERE length(term) >= 3 AND term NOT IN ({", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)})
+GROUP BY term ORDER BY count(*) DESC, term LIMIT 60"""
