@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import catalog, compare, dedup, news, prices, quality, sentiment, series
+from tidemark.operators import catalog, compare, dedup, metrics, news, prices, quality, sentiment
+from tidemark.operators import series
+from tidemark.plans import gold, silver
+from tidemark.sources import archives, charts, crypto, feeds, lake
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 
@@ -278,3 +282,113 @@ def return_density(spark: SparkSession, root: str) -> DataFrame:
 def returns_with_prices(spark: SparkSession, root: str) -> DataFrame:
     daily = daily_prices_table(spark, root)
     return compare.returns_with_prices(daily_returns_table(spark, root), prices.primary_source(daily))
+
+
+# Ingest: raw feeds into unified records.  One run stamps one ingest date
+# and one ingest time on every record it lands.
+RUN_INGEST_DATE = "2025-03-31"
+RUN_INGESTED_AT = "2025-03-31T00:00:00"
+
+
+def ingest_stock_archive(spark: SparkSession, root: str) -> DataFrame:
+    return archives.ingest_stock_archive(read_table(spark, root, "stock_lines"), RUN_INGESTED_AT)
+
+
+def ingest_recent_stock_files(spark: SparkSession, root: str, records: int = 2000) -> DataFrame:
+    return archives.ingest_recent_stock_files(read_table(spark, root, "stock_lines"),
+                                              RUN_INGESTED_AT, records=records)
+
+
+def explode_articles(spark: SparkSession, root: str) -> DataFrame:
+    return crypto.explode_articles(read_table(spark, root, "crypto_csv_rows"))
+
+
+def ingest_crypto_archive(spark: SparkSession, root: str) -> DataFrame:
+    return crypto.ingest_crypto_archive(read_table(spark, root, "crypto_csv_rows"), RUN_INGESTED_AT)
+
+
+def ingest_crypto_candles(spark: SparkSession, root: str) -> DataFrame:
+    return crypto.ingest_crypto_candles(read_table(spark, root, "candle_payloads"),
+                                        read_table(spark, root, "coins"), RUN_INGESTED_AT)
+
+
+def ingest_intraday_charts(spark: SparkSession, root: str) -> DataFrame:
+    return charts.ingest_intraday_charts(read_table(spark, root, "chart_payloads"), RUN_INGESTED_AT)
+
+
+def parse_feed_items(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.parse_feed_items(read_table(spark, root, "feed_documents"))
+
+
+def match_tickers(spark: SparkSession, root: str) -> DataFrame:
+    items = feeds.parse_feed_items(read_table(spark, root, "feed_documents"))
+    return feeds.match_tickers(items.filter(F.col("ticker").isNull()),
+                               feeds.coin_aliases(read_table(spark, root, "coins")),
+                               feeds.equity_tickers(read_table(spark, root, "stock_lines")))
+
+
+def ingest_news_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingest_news_feeds(read_table(spark, root, "feed_documents"),
+                                   read_table(spark, root, "coins"),
+                                   read_table(spark, root, "stock_lines"),
+                                   RUN_INGEST_DATE, RUN_INGESTED_AT)
+
+
+def feed_request_plan(spark: SparkSession, root: str) -> DataFrame:
+    best = catalog.best_covered_tickers(daily_prices_table(spark, root), 25)
+    return feeds.feed_request_plan(best, read_table(spark, root, "coins"))
+
+
+# Silver and Gold.
+
+def silver_table(spark: SparkSession, root: str) -> DataFrame:
+    """Silver of every ingest date, as the Silver job builds it from Bronze."""
+    return silver.build_silver(bronze(spark, root))
+
+
+def query_gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine tables as the individual queries define them, over the Silver rows."""
+    return gold.gold_tables(silver_rows(spark, root))
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    return silver_table(spark, root)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return silver.quality_report(bronze(spark, root))
+
+
+def gold_input(spark: SparkSession, root: str) -> DataFrame:
+    """Current Silver (latest ingest per record), materialised as the Gold jobs' input."""
+    return cut_lineage(gold.current_silver(silver_table(spark, root)))
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Per-table row counts of the Gold refresh over the cleaned, current Silver."""
+    return gold.gold_counts(gold.gold_tables(gold_input(spark, root)))
+
+
+def check_gold_contract(spark: SparkSession, root: str) -> DataFrame:
+    return gold.check_gold_contract(gold.gold_tables(gold_input(spark, root)))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.table_counts(query_gold_tables(spark, root))
+
+
+def table_page(spark: SparkSession, root: str, name: str = "daily_prices", limit: int = 50,
+               offset: int = 0, column: str | None = "ticker", text: str | None = "K",
+               start: str | None = None, end: str | None = None) -> DataFrame:
+    table = query_gold_tables(spark, root)[name]
+    return gold.table_page(table, name, limit, offset, column, text, start, end)
+
+
+# Operations.
+
+def layer_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.layer_metrics(read_table(spark, root, "run_metrics"))
+
+
+def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return lake.lake_inventory(read_table(spark, root, "lake_files"))

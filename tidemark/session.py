@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Per-group limits above this size still get a partial top-k before the
 # shuffle; Spark's default threshold is 1,000 rows.
@@ -14,7 +14,7 @@ GROUP_LIMIT_THRESHOLD = 20_000
 
 
 def build_session(app: str = "tidemark", master: str | None = None,
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume.
 
@@ -35,6 +35,8 @@ def build_session(app: str = "tidemark", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -90,3 +92,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint directory and continue from the copy.
+
+    Reliable checkpoints survive the loss of executors, and the short plan
+    keeps later joins cheap to optimise.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark, "lineage")
+    return df.checkpoint(eager=True)
