@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import catalog, compare, dedup, metrics, news, prices, quality, sentiment
 from tidemark.operators import series
-from tidemark.plans import gold, silver
+from tidemark.plans import gold, pages, silver
 from tidemark.sources import archives, charts, crypto, feeds, lake
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
@@ -392,3 +392,26 @@ def layer_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
     return lake.lake_inventory(read_table(spark, root, "lake_files"))
+
+
+# Page bundles.
+
+def default_compare_tickers(spark: SparkSession, root: str, n: int = 3) -> list[str]:
+    """The ``n`` tickers with most headlines: the comparison page's default request."""
+    top = catalog.most_newsworthy(merged_symbols_table(spark, root), n)
+    return [r["ticker"] for r in top.orderBy("rank").collect() if r["ticker"] is not None]
+
+
+def compare_tickers(spark: SparkSession, root: str, tickers: list[str] | None = None) -> DataFrame:
+    tickers = tickers or default_compare_tickers(spark, root)
+    daily = daily_prices_table(spark, root)
+    return pages.compare_tickers(daily, daily_returns_table(spark, root),
+                                 prices.primary_source(daily), news_volume_table(spark, root),
+                                 headlines_table(spark, root), tickers)
+
+
+def symbol_detail(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    ticker = ticker or default_compare_tickers(spark, root, 1)[0]
+    return pages.symbol_detail(daily_prices_table(spark, root), headlines_table(spark, root),
+                               sentiment_daily_table(spark, root), intraday_table(spark, root),
+                               ticker)

@@ -8,8 +8,9 @@ from tidemark.functions.scalars import STRIP_CHARS
 from tidemark.schemas import FEEDS, GOLD_TABLES, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from tidemark.session import path_exists
 
-# Bronze files live at bronze/{feed}/{ingest date}/part-*.json.
-BRONZE_PATH = r"/bronze/([^/]+)/([^/]+)/[^/]+$"
+# Bronze files live at bronze/{feed}/{ingest date}/part-*.json; folders written
+# with partitionBy (feed=.../ingest_date=...) are read the same way.
+BRONZE_PATH = r"/bronze/(?:feed=)?([^/]+)/(?:ingest_date=)?([^/]+)/[^/]+$"
 
 
 def bronze_path(root: str, feed: str, ingest_date: str) -> str:
@@ -28,6 +29,13 @@ def write_bronze(records: DataFrame, root: str, feed: str, ingest_date: str) ->
     return int(seen.get["rows"])
 
 
+def land_bronze(records: DataFrame, root: str) -> None:
+    """Land Bronze rows of many feeds and ingest dates in one write, one folder per pair."""
+    (records.select("feed", "ingest_date", *UNIFIED_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8")
+     .partitionBy("feed", "ingest_date").json(f"{root.rstrip('/')}/bronze"))
+
+
 def with_landing(df: DataFrame) -> DataFrame:
     """Add ``feed`` and ``ingest_date`` from each row's Bronze file path."""
     path = F.col("_metadata.file_path")
@@ -43,9 +51,14 @@ def read_bronze(spark: SparkSession, root: str, ingest_date: str | None = None,
     Missing feed folders are skipped; with ``require_rows`` an empty
     selection fails the job.
     """
-    date = ingest_date or "*"
-    paths = [f"{root.rstrip('/')}/bronze/{feed}/{date}" for feed in FEEDS
-             if path_exists(spark, f"{root.rstrip('/')}/bronze/{feed}")]
+    base = f"{root.rstrip('/')}/bronze"
+    paths = []
+    for feed in FEEDS:
+        for folder, date in ((f"{base}/{feed}", ingest_date or "*"),
+                             (f"{base}/feed={feed}", f"ingest_date={ingest_date}" if ingest_date
+                              else "*")):
+            if path_exists(spark, folder):
+                paths.append(f"{folder}/{date}")
     if not paths:
         if require_rows:
             raise ValueError(f"no Bronze feeds under {root}")
