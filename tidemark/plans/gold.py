@@ -76,22 +76,28 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, updated_a
                **options) -> DataFrame:
     """Rebuild all nine Gold tables from Silver; returns per-table row counts as run metrics.
 
-    Silver is first reduced to each record's latest ingest.  Each table is
-    checked against its contract before it replaces the old one; a rerun on
-    the same input rewrites the same rows with a new ``updated_at``.  Empty
-    Silver writes nothing and returns no rows.
+    Silver is first reduced to each record's latest ingest.  All nine tables
+    are checked against their contracts before any is replaced; a violation
+    raises and leaves every Gold table as it was.  A rerun on the same input
+    rewrites the same rows with a new ``updated_at``.  Empty Silver writes
+    nothing and returns no rows.
     """
     if silver.isEmpty():
         return spark.createDataFrame([], "table_name string, rows bigint")
-    tables = gold_tables(current_silver(silver), **options)
-    for name in GOLD_TABLE_NAMES:
-        table = tables[name].persist()
-        verdict = check_contract(table, name).first()
-        if verdict["duplicate_keys"] or verdict["null_violations"] or verdict["overflows"]:
-            table.unpersist()
-            raise ContractViolation(f"{name}: {verdict.asDict()}")
-        write_gold(table, name, gold_root, updated_at)
-        table.unpersist()
+    current = current_silver(silver).persist()
+    tables = {name: df.persist() for name, df in gold_tables(current, **options).items()}
+    try:
+        verdicts = check_gold_contract(tables).collect()
+        broken = [v.asDict() for v in verdicts
+                  if v["duplicate_keys"] or v["null_violations"] or v["overflows"]]
+        if broken:
+            raise ContractViolation(f"Gold tables break their contracts: {broken}")
+        for name in GOLD_TABLE_NAMES:
+            write_gold(tables[name], name, gold_root, updated_at)
+    finally:
+        for df in tables.values():
+            df.unpersist()
+        current.unpersist()
     written = {name: spark.read.parquet(gold_path(gold_root, name)) for name in GOLD_TABLE_NAMES}
     return metric_ops.table_counts(written).filter(F.col("table_name") != "total")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,22 +75,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+    """True if ``path`` (which may hold glob patterns) matches anything, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    matches = fs.globStatus(jpath)
+    return matches is not None and len(matches) > 0
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

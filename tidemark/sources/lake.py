@@ -57,7 +57,7 @@ def read_bronze(spark: SparkSession, root: str, ingest_date: str | None = None,
         for folder, date in ((f"{base}/{feed}", ingest_date or "*"),
                              (f"{base}/feed={feed}", f"ingest_date={ingest_date}" if ingest_date
                               else "*")):
-            if path_exists(spark, folder):
+            if path_exists(spark, f"{folder}/{date}"):
                 paths.append(f"{folder}/{date}")
     if not paths:
         if require_rows:
