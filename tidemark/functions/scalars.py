@@ -10,7 +10,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Characters Python's str.strip() removes: ASCII white space, the separators of
 # Unicode category Z (U+00A0 among them), and the C0/C1 separators.
-STRIP_CHARS = r"[\s\p{Z}\u001C-\u001F\u0085]"
+# Written with \x{..} escapes, which both Java and RE2 patterns read.
+STRIP_CHARS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
 
 # A business date is written exactly as four, two and two digits.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

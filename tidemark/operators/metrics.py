@@ -61,3 +61,28 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     total = counts.agg(F.sum("rows").cast("bigint").alias("rows")).select(
         F.lit("total").alias("table_name"), "rows")
     return counts.unionByName(total)
+
+
+# DuckDB form over ``run_metrics``.
+LAYER_METRICS_SQL = """
+WITH latest AS (
+  SELECT metric, value,
+         CASE WHEN contains(labels, '=') THEN regexp_extract(labels, '^[^=,]*=([^,]*)', 1) END AS item
+  FROM (SELECT *, row_number() OVER (PARTITION BY metric, labels
+                                     ORDER BY pushed_at DESC, run_id DESC) AS rn FROM run_metrics)
+  WHERE rn = 1),
+parts AS (
+  SELECT 'bronze' AS layer, item, 'rows' AS measure, value FROM latest WHERE metric = 'bronze_rows_total'
+  UNION ALL SELECT 'bronze', item, 'seconds', value FROM latest WHERE metric = 'bronze_duration_seconds'
+  UNION ALL SELECT 'silver', NULL, 'rows_out', value FROM latest WHERE metric = 'silver_rows_out'
+  UNION ALL SELECT 'silver', NULL, 'duplicates', value FROM latest
+            WHERE metric IN ('silver_exact_duplicates', 'silver_near_duplicates')
+  UNION ALL SELECT 'gold', item, 'rows', value FROM latest WHERE metric = 'gold_rows'
+  UNION ALL SELECT 'bronze', 'total', 'rows', value FROM latest WHERE metric = 'bronze_rows_total'
+  UNION ALL SELECT 'bronze', 'total', 'seconds', value FROM latest WHERE metric = 'bronze_duration_seconds'
+  UNION ALL SELECT 'silver', 'total', 'rows', value FROM latest WHERE metric = 'silver_rows_out'
+  UNION ALL SELECT 'gold', 'total', 'rows', value FROM latest WHERE metric = 'gold_rows'
+  UNION ALL SELECT item, 'total', 'seconds', value FROM latest
+            WHERE metric = 'layer_duration_seconds' AND item IN ('silver', 'gold'))
+SELECT layer, item, measure, sum(value) AS value FROM parts
+GROUP BY layer, item, measure HAVING sum(value) IS NOT NULL"""

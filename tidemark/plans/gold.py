@@ -135,3 +135,36 @@ def table_page(table: DataFrame, name: str, limit: int = 50, offset: int = 0,
     total = rows.agg(F.count(F.lit(1)).alias("filtered_total"))
     page = rows.orderBy(*order, *tie).offset(offset).limit(limit)
     return page.crossJoin(F.broadcast(total))
+
+
+def _table_counts_sql() -> str:
+    from tidemark.operators.catalog import NEWS_VOLUME_CTE
+    from tidemark.operators.news import KEPT_HEADLINES_CTE
+    from tidemark.operators.prices import (
+        INTRADAY_PRICES_CTE, RETURNS_CTES, ROLLING_VOLATILITY_BODY, SILVER_SAMPLE_BODY,
+        TOP_MOVERS_CTE)
+    volatility, sample = ROLLING_VOLATILITY_BODY, SILVER_SAMPLE_BODY
+    counts = {
+        "daily_prices": "SELECT count(*) FROM daily_prices",
+        "daily_returns": "SELECT count(*) FROM daily_returns",
+        "top_movers": "SELECT count(*) FROM top_movers",
+        "rolling_volatility_7d": f"SELECT count(*) FROM ({volatility})",
+        "news_volume_per_coin": "SELECT count(*) FROM news_volume",
+        "news_headlines": "SELECT count(*) FROM kept_headlines",
+        "news_sentiment_daily": "SELECT count(*) FROM (SELECT DISTINCT date, ticker FROM kept_headlines)",
+        "intraday_prices": "SELECT count(*) FROM intraday_prices",
+        "silver_sample": f"SELECT count(*) FROM ({sample})",
+    }
+    body = "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, CAST(({q}) AS BIGINT) AS rows"
+                               for name, q in counts.items())
+    return f"""WITH {RETURNS_CTES},
+{TOP_MOVERS_CTE},
+{NEWS_VOLUME_CTE},
+{KEPT_HEADLINES_CTE},
+{INTRADAY_PRICES_CTE},
+counts AS ({body})
+SELECT * FROM counts
+UNION ALL SELECT 'total', CAST(sum(rows) AS BIGINT) FROM counts"""
+
+
+TABLE_COUNTS_SQL = _table_counts_sql()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.scalars import (
-    external_id, lenient_double, lenient_long, strip_space, ticker_from_file,
+    DECIMAL_PATTERN, STRIP_CHARS, external_id, lenient_double, lenient_long, strip_space,
+    ticker_from_file,
 )
 from tidemark.sources.records import unified
 
@@ -69,3 +70,43 @@ def ingest_recent_stock_files(lines: DataFrame, ingested_at: str, records: int =
                    Window.partitionBy("file_path").orderBy("line_no")))
                .filter(F.col("_n") <= F.col("_take")).drop("_n"))
     return stock_records(whole.unionByName(partial), ingested_at)
+
+
+# DuckDB forms over ``stock_lines``, with the ingest time of the registered run.
+def _stock_records_sql(lines: str, ingested_at: str) -> str:
+    strip = f"'^{STRIP_CHARS}+|{STRIP_CHARS}+$'"
+
+    def num(c: str) -> str:
+        trimmed = f"regexp_replace({c}, {strip}, '', 'g')"
+        return (f"CASE WHEN regexp_full_match({trimmed}, '{DECIMAL_PATTERN[1:-1]}') "
+                f"THEN CAST({trimmed} AS DOUBLE) END")
+
+    return f"""SELECT source, 'stock_ohlcv' AS source_type,
+       ticker || '|' || coalesce(d, 'None') || '|' || source AS external_id, ticker, d AS date,
+       CAST(NULL AS VARCHAR) AS ts, CAST(NULL AS VARCHAR) AS "interval",
+       {num('open')} AS open, {num('high')} AS high, {num('low')} AS low, {num('close')} AS close,
+       TRY_CAST(trunc({num('volume')}) AS BIGINT) AS volume,
+       CAST(NULL AS VARCHAR) AS headline, CAST(NULL AS VARCHAR) AS url,
+       CAST(NULL AS VARCHAR) AS publisher, '{ingested_at}' AS ingested_at
+FROM (SELECT *, upper(split_part(regexp_extract(file_path, '[^/]+$'), '.', 1)) AS ticker,
+             CASE WHEN contains(lower(file_path), 'etf') THEN '{ETF_SOURCE}'
+                  ELSE '{STOCK_SOURCE}' END AS source,
+             regexp_replace(date, {strip}, '', 'g') AS d
+      FROM {lines})"""
+
+
+ARCHIVE_LINES_SQL = "(SELECT * FROM stock_lines WHERE regexp_extract(file_path, '[^/]+$') LIKE '%.us.txt')"
+INGEST_STOCK_ARCHIVE_SQL = _stock_records_sql(ARCHIVE_LINES_SQL, "2025-03-31T00:00:00")
+
+INGEST_RECENT_STOCK_FILES_SQL = _stock_records_sql(f"""(
+  WITH eligible AS {ARCHIVE_LINES_SQL},
+  chosen AS (
+    SELECT file_path, n, coalesce(sum(n) OVER (ORDER BY m DESC, file_path
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM (SELECT file_path, max(file_modified) AS m, count(*) AS n FROM eligible
+          GROUP BY file_path ORDER BY m DESC, file_path LIMIT 50)),
+  numbered AS (
+    SELECT e.*, row_number() OVER (PARTITION BY e.file_path ORDER BY e.line_no) AS rn,
+           least(c.n, 2000 - c.before) AS take
+    FROM eligible e JOIN chosen c ON e.file_path = c.file_path WHERE c.before < 2000)
+  SELECT * EXCLUDE (rn, take) FROM numbered WHERE rn <= take)""", "2025-03-31T00:00:00")

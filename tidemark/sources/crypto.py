@@ -127,3 +127,30 @@ def candle_payload_report(payloads: DataFrame) -> DataFrame:
     return per.agg(F.count(F.lit(1)).alias("payloads"),
                    F.count_if(F.col("_n").isNull()).alias("skipped"),
                    F.coalesce(F.sum("_n"), F.lit(0)).alias("candles"))
+
+
+# DuckDB form over ``candle_payloads`` and ``coins``, with the registered run's ingest time.
+INGEST_CRYPTO_CANDLES_SQL = f"""
+WITH candles AS (
+  SELECT payload_id, coin_id, c FROM (
+    SELECT payload_id, coin_id, unnest(from_json(body, '["JSON"]')::VARCHAR[]) AS c
+    FROM candle_payloads WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+  WHERE regexp_full_match(c, '{CANDLE[1:-1]}')),
+parts AS (
+  SELECT coin_id, CAST(regexp_extract(c, '{CANDLE[1:-1]}', 1) AS DOUBLE) AS ms,
+         CAST(regexp_extract(c, '{CANDLE[1:-1]}', 2) AS DOUBLE) AS open,
+         CAST(regexp_extract(c, '{CANDLE[1:-1]}', 3) AS DOUBLE) AS high,
+         CAST(regexp_extract(c, '{CANDLE[1:-1]}', 4) AS DOUBLE) AS low,
+         CAST(regexp_extract(c, '{CANDLE[1:-1]}', 5) AS DOUBLE) AS close
+  FROM candles),
+named AS (
+  SELECT p.*, coalesce(k.ticker, upper(p.coin_id)) AS ticker,
+         CAST(DATE '1970-01-01' + CAST(floor(p.ms / 1000 / 86400) AS INTEGER) AS VARCHAR) AS date
+  FROM parts p LEFT JOIN coins k ON k.coin_id = p.coin_id)
+SELECT '{CANDLE_SOURCE}' AS source, 'crypto_ohlcv' AS source_type,
+       ticker || '|' || date || '|{CANDLE_SOURCE}' AS external_id, ticker, date,
+       CAST(NULL AS VARCHAR) AS ts, CAST(NULL AS VARCHAR) AS "interval", open, high, low, close,
+       CAST(NULL AS BIGINT) AS volume, CAST(NULL AS VARCHAR) AS headline,
+       CAST(NULL AS VARCHAR) AS url, CAST(NULL AS VARCHAR) AS publisher,
+       '2025-03-31T00:00:00' AS ingested_at
+FROM named"""

@@ -151,3 +151,12 @@ def preview_records(spark: SparkSession, path: str, n: int = 25) -> DataFrame:
     return parsed.select(F.row_number().over(Window.orderBy("_line")).alias("line"),
                          *[F.when(good, F.col(f"_r.{c}")).alias(c) for c in UNIFIED_COLUMNS],
                          F.when(~good, F.col("value")).alias("_raw"))
+
+
+# DuckDB form over ``lake_files``.
+LAKE_INVENTORY_SQL = """
+SELECT layer, "group", ingest_date, count(*) AS files, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM (SELECT p[1] AS layer, regexp_replace(p[2], '^source_type=', '') AS "group",
+             regexp_replace(p[3], '^partition_date=', '') AS ingest_date, bytes
+      FROM (SELECT string_split(path, '/') AS p, bytes FROM lake_files) WHERE len(p) = 4)
+GROUP BY ROLLUP (layer, "group", ingest_date)"""
