@@ -35,7 +35,11 @@ def gold_tables(silver: DataFrame, per_ticker: int = 2000, per_source: int = 300
 
 
 def current_silver(silver: DataFrame) -> DataFrame:
-    """Silver rows of each record's latest ingest only, so re-ingested copies count once."""
+    """Silver rows of each record's latest ingest only, so re-ingested copies count once.
+
+    The input is read twice (for the latest date per record and for the
+    rows), so it should be a scan of written Silver, not a long plan.
+    """
     return latest_ingest_records(silver, "partition_date")
 
 

@@ -361,7 +361,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_input(spark: SparkSession, root: str) -> DataFrame:
     """Current Silver (latest ingest per record), materialised as the Gold jobs' input."""
-    return cut_lineage(gold.current_silver(silver_table(spark, root)))
+    return gold.current_silver(cut_lineage(silver_table(spark, root), "silver"))
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:

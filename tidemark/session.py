@@ -84,13 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return matches is not None and len(matches) > 0
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint directory and continue from the copy.
+def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint directory and read it back.
 
-    Reliable checkpoints survive the loss of executors, and the short plan
-    keeps later joins cheap to optimise.
+    Computing the plan once and continuing from files survives the loss of
+    executors and keeps later plans short.  (``DataFrame.checkpoint`` would
+    compute an unpersisted plan twice: once to count, once to save.)
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        shared_dir(spark, "lineage")
-    return df.checkpoint(eager=True)
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
