@@ -142,3 +142,22 @@ def test_latest_ingest_keeps_only_the_newest_landing(spark):
     out = dedup.latest_ingest_records(bronze_rows(spark, rows)).collect()
     assert sorted((r["external_id"], r["ingest_date"]) for r in out) == [
         ("x", "2025-01-13"), ("x", "2025-01-13"), ("y", "2025-01-06")]
+
+
+def spark_xxhash64(i: int, text: str) -> int:
+    """Spark's ``xxhash64(i, text)``: the int hashed with seed 42, that hash seeding the text."""
+    import struct
+
+    import xxhash
+    seed = xxhash.xxh64_intdigest(struct.pack("<i", i), seed=42)
+    value = xxhash.xxh64_intdigest(text.encode("utf-8"), seed=seed)
+    return value - (1 << 64) if value >= 1 << 63 else value
+
+
+def test_minhash_signatures_equal_brute_force(spark):
+    sets = {"a": ["one two three four five", "two three four five six"], "b": ["solo"], "c": []}
+    df = spark.createDataFrame(list(sets.items()), "external_id string, shingles array<string>")
+    got = {r["external_id"]: list(r["signature"]) for r in dedup.minhash_signatures(df, 16).collect()}
+    assert set(got) == {"a", "b"}
+    for key in got:
+        assert got[key] == [min(spark_xxhash64(i, s) for s in sets[key]) for i in range(16)]
