@@ -44,24 +44,26 @@ def with_landing(df: DataFrame) -> DataFrame:
                      *UNIFIED_COLUMNS)
 
 
-def read_bronze(spark: SparkSession, root: str, ingest_date: str | None = None,
+def read_bronze(spark: SparkSession, root: str, ingest_date: str | list[str] | None = None,
                 require_rows: bool = True) -> DataFrame:
-    """Every feed's Bronze records (of one ingest date, or all) with the fixed schema.
+    """Every feed's Bronze records (of one or several ingest dates, or all) with the fixed schema.
 
-    Missing feed folders are skipped; with ``require_rows`` an empty
-    selection fails the job.
+    Only the folders of the chosen dates are listed and read.  Missing feed
+    or date folders are skipped; with ``require_rows`` an empty selection
+    fails the job.
     """
     base = f"{root.rstrip('/')}/bronze"
+    dates = [ingest_date] if isinstance(ingest_date, str) else ingest_date
     paths = []
     for feed in FEEDS:
-        for folder, date in ((f"{base}/{feed}", ingest_date or "*"),
-                             (f"{base}/feed={feed}", f"ingest_date={ingest_date}" if ingest_date
-                              else "*")):
-            if path_exists(spark, f"{folder}/{date}"):
-                paths.append(f"{folder}/{date}")
+        for folder, prefix in ((f"{base}/{feed}", ""), (f"{base}/feed={feed}", "ingest_date=")):
+            for date in (dates if dates is not None else ["*"]):
+                path = f"{folder}/{prefix}{date}" if date != "*" else f"{folder}/*"
+                if path_exists(spark, path):
+                    paths.append(path)
     if not paths:
         if require_rows:
-            raise ValueError(f"no Bronze feeds under {root}")
+            raise ValueError(f"no Bronze rows for ingest date {ingest_date or 'any'} under {root}")
         return spark.createDataFrame([], UNIFIED_SCHEMA).select(
             F.lit(None).cast("string").alias("feed"), F.lit(None).cast("string").alias("ingest_date"),
             *UNIFIED_COLUMNS)
