@@ -66,7 +66,8 @@ def minhash_signatures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.near_duplicate_pairs(dedup.word_shingles(bronze(spark, root)))
+    shingles = cut_lineage(dedup.word_shingles(bronze(spark, root)), "shingles")
+    return dedup.near_duplicate_pairs(shingles)
 
 
 def dedup_near(spark: SparkSession, root: str) -> DataFrame:
