@@ -172,3 +172,70 @@ UNION ALL SELECT 'total', CAST(sum(rows) AS BIGINT) FROM counts"""
 
 
 TABLE_COUNTS_SQL = _table_counts_sql()
+
+
+def _gold_from_silver_sql(select: str) -> str:
+    """DuckDB statement over ``bronze_records``: current Silver, the nine tables, then ``select``."""
+    from tidemark.operators.catalog import NEWS_VOLUME_CTE
+    from tidemark.operators.news import KEPT_HEADLINES_CTE
+    from tidemark.operators.prices import (
+        DAILY_PRICES_CTE, DAILY_RETURNS_CTE, INTRADAY_PRICES_CTE, PRIMARY_SOURCE_CTE,
+        ROLLING_VOLATILITY_BODY, SILVER_SAMPLE_BODY, TOP_MOVERS_CTE)
+    from tidemark.plans.silver import BUILD_SILVER_CTE, SILVER_STAGES_CTE
+    current = """silver_rows AS (
+  SELECT CAST(NULL AS VARCHAR) AS feed, CAST(partition_date AS VARCHAR) AS ingest_date, source,
+         source_type, external_id, ticker, date, ts, "interval", open, high, low, close, volume,
+         headline, url, publisher, ingested_at
+  FROM (SELECT *, max(partition_date) OVER (PARTITION BY source, external_id) AS latest FROM silver)
+  WHERE partition_date = latest)"""
+    return f"""WITH {SILVER_STAGES_CTE},
+{BUILD_SILVER_CTE},
+{current},
+{DAILY_PRICES_CTE},
+{PRIMARY_SOURCE_CTE},
+{DAILY_RETURNS_CTE},
+{TOP_MOVERS_CTE},
+{NEWS_VOLUME_CTE},
+{KEPT_HEADLINES_CTE},
+{INTRADAY_PRICES_CTE},
+rolling_volatility_7d AS ({ROLLING_VOLATILITY_BODY}),
+silver_sample AS ({SILVER_SAMPLE_BODY}),
+news_sentiment_daily AS (
+  SELECT d.date, d.ticker, d.headline_count, r.return_pct
+  FROM (SELECT date, ticker, count(*) AS headline_count FROM kept_headlines GROUP BY date, ticker) d
+  LEFT JOIN daily_returns r ON r.date = d.date AND r.ticker = d.ticker)
+{select}"""
+
+
+BUILD_GOLD_SQL = _gold_from_silver_sql("\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {source}"
+    for name, source in [("daily_prices", "daily_prices"), ("daily_returns", "daily_returns"),
+                         ("top_movers", "top_movers"), ("rolling_volatility_7d", "rolling_volatility_7d"),
+                         ("news_volume_per_coin", "news_volume"), ("news_headlines", "kept_headlines"),
+                         ("news_sentiment_daily", "news_sentiment_daily"),
+                         ("intraday_prices", "intraday_prices"), ("silver_sample", "silver_sample")]))
+
+
+def _contract_sql() -> str:
+    sources = {"news_volume_per_coin": "news_volume", "news_headlines": "kept_headlines"}
+    parts = []
+    for name in GOLD_TABLE_NAMES:
+        spec = GOLD_TABLES[name]
+        source = sources.get(name, name)
+        must = spec.key + spec.required
+        nulls = " OR ".join(f'"{c}" IS NULL' for c in must) or "false"
+        over = " OR ".join(f'("{c}" IS NOT NULL AND TRY_CAST("{c}" AS DECIMAL({p},{s})) IS NULL)'
+                           for c, (p, s) in spec.decimals.items()
+                           if not (name == "news_headlines" and c == "sentiment")
+                           and not (name == "news_sentiment_daily" and c == "avg_sentiment")) or "false"
+        keys = ", ".join(f'"{c}"' for c in spec.key)
+        dup = (f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {source}))"
+               if spec.key else "0")
+        parts.append(f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+                     f"CAST({dup} AS BIGINT) AS duplicate_keys, "
+                     f"CAST(count(*) FILTER (WHERE {nulls}) AS BIGINT) AS null_violations, "
+                     f"CAST(count(*) FILTER (WHERE {over}) AS BIGINT) AS overflows FROM {source}")
+    return _gold_from_silver_sql("\nUNION ALL ".join(parts))
+
+
+CHECK_GOLD_CONTRACT_SQL = _contract_sql()
