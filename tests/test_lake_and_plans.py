@@ -147,3 +147,17 @@ def test_plans_stay_in_the_jvm_and_limit_groups_early(spark, odd_bronze):
     pruned = plan_text(jobs.daily_prices(spark, root))
     assert "ReadSchema: struct<source:string,source_type:string,external_id:string,ticker:string," \
            "date:string,open:double,high:double,low:double,close:double,volume:bigint>" in pruned
+
+
+def test_preview_keeps_broken_lines_as_text(spark, scratch):
+    folder = os.path.join(scratch, "bronze", "stocks", "2025-01-06")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as f:
+        f.write('{"source": "s1", "ticker": "AAA", "close": 1.5}\n\n')
+        # A truncated record, made up for this test.
+        f.write('{"source": "s2", "ticker": "BB\n')
+        f.write('{"source": "s3", "ticker": "CCC", "close": 2.0}\n')
+    rows = lake.preview_records(spark, folder, 2).collect()
+    assert [(r["line"], r["ticker"], r["_raw"]) for r in rows] == [
+        (1, "AAA", None), (2, None, '{"source": "s2", "ticker": "BB')]
+    assert len(lake.preview_records(spark, folder, 1000).collect()) == 3

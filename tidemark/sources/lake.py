@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.scalars import STRIP_CHARS
 from tidemark.schemas import FEEDS, GOLD_TABLES, UNIFIED_COLUMNS, UNIFIED_SCHEMA
@@ -147,8 +148,12 @@ def preview_records(spark: SparkSession, path: str, n: int = 25) -> DataFrame:
     lines = (spark.read.text(path).withColumn("_line", F.monotonically_increasing_id())
              .filter(F.regexp_replace("value", rf"{STRIP_CHARS}+", "") != ""))
     first = lines.orderBy("_line").limit(n)
-    parsed = first.withColumn("_r", F.from_json("value", UNIFIED_SCHEMA))
-    good = F.col("value").rlike(r"^\s*\{") & F.col("_r").isNotNull()
+    # A malformed line parses to all-null fields, with its text in the corrupt-record field.
+    schema = T.StructType(list(UNIFIED_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
+    parsed = first.withColumn("_r", F.from_json("value", schema,
+                                                 {"columnNameOfCorruptRecord": "_corrupt"}))
+    good = (F.col("value").rlike(r"^\s*\{") & F.col("_r").isNotNull()
+            & F.col("_r._corrupt").isNull())
     # At most n rows remain, so numbering them in one window is cheap.
     return parsed.select(F.row_number().over(Window.orderBy("_line")).alias("line"),
                          *[F.when(good, F.col(f"_r.{c}")).alias(c) for c in UNIFIED_COLUMNS],
