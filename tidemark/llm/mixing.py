@@ -69,27 +69,51 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         bounds = cut_lineage(crossing.select("key", F.col("at.digit").alias("prefix"), left.alias("rest")), "mix-bounds")
 
 
-def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
-                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: float = 2.0) -> DataFrame:
-    """One row per document: its size, its source's size and target, and the words the mix takes of it.
+def _place(text: str, doc_id: str) -> Column:
+    """A document's place on the hash line; repeated rows share one."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text)), 64 - LEVEL_BITS * LEVELS)
 
-    The size of a text is its number of words (null: 0).  ``taken`` is a whole
-    multiple of the size: every document of a source as often as the target
-    allows in full, and those below the hash threshold once more.  Repeated
-    rows share one hash and are taken alike.  Reruns give the same mix.
-    """
-    place = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text)), 64 - LEVEL_BITS * LEVELS)
+
+def _plan_mix(docs: DataFrame, text: str, doc_id: str, source: str, weights: tuple[float, ...], share: float,
+              max_repeats: float) -> tuple[DataFrame, DataFrame]:
+    """Sizes of all documents, and per source how often and up to which place its documents are taken."""
     rows = cut_lineage(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), _source_key(F.col(source)).alias("key"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(SPACES.replace("[", "[^"))), F.lit(0)).cast("long").alias("size"),
-        place.alias("place")), "mix-sizes")
+        _place(text, doc_id).alias("place")), "mix-sizes")
     targets = cut_lineage(source_targets(
         rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
         .withColumn("key", _source_key(F.col("source"))).drop("source")
         .withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
         .withColumn("rest", F.col("target") - F.col("rounds") * F.col("source_size")), "mix-targets")
-    chosen = targets.join(_thresholds(rows, targets), "key", "left")
-    extra = (F.col("place") < F.coalesce("threshold", F.lit(0))).cast("long")
+    chosen = targets.join(_thresholds(rows, targets), "key", "left").withColumn("threshold", F.coalesce("threshold", F.lit(0)))
+    return rows, cut_lineage(chosen, "mix-thresholds")
+
+
+def _copies(place: Column) -> Column:
+    return F.col("rounds") + (place < F.col("threshold")).cast("long")
+
+
+def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
+                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: float = 2.0) -> DataFrame:
+    """One row per document: its size, its source's size and target, and the words the mix takes of it.
+
+    The size of a text is its number of words (null: 0).  ``taken`` is a whole
+    multiple of the size: every document of a source as often as the target
+    allows in full, and those below the hash threshold once more.  Repeated
+    rows share one hash and are taken alike.  Reruns give the same mix.
+    """
+    rows, chosen = _plan_mix(docs, text, doc_id, source, weights, share, max_repeats)
     return (rows.join(chosen, "key")
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("size") * (F.col("rounds") + extra)).cast("long").alias("taken")))
+                    (F.col("size") * _copies(F.col("place"))).cast("long").alias("taken")))
+
+
+def take_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
+             weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: float = 2.0) -> DataFrame:
+    """The documents of the mix with all their columns, each as often as the mix takes it."""
+    _, chosen = _plan_mix(docs, text, doc_id, source, weights, share, max_repeats)
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    placed = docs.select(row, _source_key(F.col(source)).alias("key"), _place(text, doc_id).alias("place"))
+    return (placed.join(chosen, "key").withColumn("copies", _copies(F.col("place")).cast("int")).filter("copies > 0")
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*"))
