@@ -68,9 +68,8 @@ def fit_classifier(positive: list[np.ndarray], unlabelled: list[np.ndarray], pri
     column[kept] = np.arange(len(kept))
 
     def matrix(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        cols = column[np.concatenate(texts)]
-        return rows[cols >= 0], cols[cols >= 0]
+        used = [c[c >= 0] for c in (column[t] for t in texts)]
+        return np.repeat(np.arange(len(texts)), [len(c) for c in used]), np.concatenate(used).astype(np.intp)
 
     (pr, pc), (ur, uc) = matrix(positive), matrix(unlabelled)
     n_pos, n_unl = len(positive), len(unlabelled)
@@ -95,7 +94,7 @@ def fit_classifier(positive: list[np.ndarray], unlabelled: list[np.ndarray], pri
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic",
-                   max_positive: int = 3000, max_unlabelled: int = 12_000) -> Classifier:
+                   max_positive: int = 3000, max_unlabelled: int = 6_000) -> Classifier:
     """Train on labelled toxic documents and on others taken as unlabelled.
 
     ``docs`` and ``labels`` hold training rows only.  The sample for fitting is
@@ -122,7 +121,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     # Both limits bound this table, so it may be broadcast and its features may be collected.
     sample = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
               .select("marks", "text").mapInArrow(features, "marks array<int>, features binary").collect())
-    texts = sorted((bytes(r["features"]), r["marks"]) for r in sample)
+    texts = sorted((r["features"], r["marks"]) for r in sample)
+    del sample
     pick = lambda mark: [np.frombuffer(f, np.int32) for f, marks in texts if mark in marks and f]
     return fit_classifier(pick(1), pick(0), prior)
 
