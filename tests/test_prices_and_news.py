@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,43 +27,36 @@ def silver(spark, rows):
     return out.withColumn("date", F.to_date("date"))
 
 
-TEN_ROWS = (
-    [("stock_ohlcv", "AAPL", "cdd_stock", f"2021-05-0{d}", 100.0 + d, None) for d in range(1, 5)]
-    + [("crypto_ohlcv", "BTC", "cdd_btc", f"2021-05-0{d}", 50000.0 - 500 * d, None)
-       for d in range(1, 5)]
-    + [("crypto_news", "BTC", "cdd_btc", "2021-05-01", None, "Bitcoin rallies to record"),
-       ("crypto_news", "BTC", "cdd_btc", "2021-05-01", None, "Miners sell as price dips")])
+# Made up for the tests: a share that jumps about and a coin that stands still for a day.
+CLOSES = {("stock_ohlcv", "QLM"): [80.0, 100.0, 90.0, 99.0], ("crypto_ohlcv", "LUM"): [4.0, 5.0, 5.0, 6.0]}
 
 
-def test_ten_silver_rows(spark):
-    s = silver(spark, TEN_ROWS)
+def test_bars_returns_and_movers_of_two_tickers(spark):
+    rows = [(kind, ticker, "north", f"2019-03-{11 + i}", close, None)
+            for (kind, ticker), closes in CLOSES.items() for i, close in enumerate(closes)]
+    rows += [("crypto_news", "LUM", "north", "2019-03-12", None, h) for h in ("Lumen fork agreed", "Fees fall", "Fees rise")]
+    s = silver(spark, rows)
     daily = prices.daily_prices(s)
     assert daily.count() == 8
-    assert daily.filter(F.col("volume").isNotNull()).count() == 0
-    returns = prices.daily_returns(prices.primary_source(daily))
-    got = {(r["ticker"], r["date"].day): round(r["return_pct"], 6) for r in returns.collect()}
-    assert got == {("AAPL", 2): 0.990099, ("AAPL", 3): 0.980392, ("AAPL", 4): 0.970874,
-                   ("BTC", 2): -1.010101, ("BTC", 3): -1.020408, ("BTC", 4): -1.030928}
-    volume = news.news_volume(s).collect()
-    assert [(r["date"], r["ticker"], r["headline_count"]) for r in volume] == [
-        (dt.date(2021, 5, 1), "BTC", 2)]
-    movers = prices.top_movers(returns)
-    assert movers.count() == 12
-    per = {(r["ticker"], r["direction"]) for r in movers.collect()}
-    assert per == {("AAPL", "gain"), ("AAPL", "loss"), ("BTC", "gain"), ("BTC", "loss")}
-    vol = prices.rolling_volatility(returns).collect()
-    got = {r["ticker"]: (round(r["volatility"], 8), r["sample_size"]) for r in vol}
-    assert got == {"AAPL": (0.00961277, 3), "BTC": (0.01041359, 3)}
-
-
-def test_primary_source_keeps_longest_history_and_smallest_name(spark):
-    daily = spark.createDataFrame(
-        [(dt.date(2021, 5, 1), "BTC", "source_a", 100.0), (dt.date(2021, 5, 1), "BTC", "source_b", 101.0),
-         (dt.date(2021, 5, 1), "ETH", "b", 1.0), (dt.date(2021, 5, 2), "ETH", "b", 2.0),
-         (dt.date(2021, 5, 3), "ETH", "a", 3.0)],
-        "date date, ticker string, source string, close double")
-    kept = {(r["ticker"], r["source"]) for r in prices.primary_source(daily).collect()}
-    assert kept == {("BTC", "source_a"), ("ETH", "b")}
+    assert [r["volume"] for r in daily.select("volume").distinct().collect()] == [None]
+    returns = prices.daily_returns(prices.primary_source(daily)).cache()
+    got = {t: [round(r["return_pct"], 6) for r in returns.filter(F.col("ticker") == t).orderBy("date").collect()]
+           for t in ("QLM", "LUM")}
+    assert got == {"QLM": [25.0, -10.0, 10.0], "LUM": [25.0, 0.0, 20.0]}
+    assert [tuple(r) for r in news.news_volume(s).select("ticker", "headline_count").collect()] == [("LUM", 3)]
+    assert {(r["ticker"], r["direction"]) for r in prices.top_movers(returns).collect()} == {
+        (t, d) for t in got for d in ("gain", "loss")}
+    for r in prices.rolling_volatility(returns).collect():
+        assert (r["volatility"], r["sample_size"]) == (pytest.approx(statistics.stdev(got[r["ticker"]])), 3)
+
+
+def test_primary_source_has_most_bars_then_the_smallest_name(spark):
+    bars = [("QLM", "north", 1), ("QLM", "north", 2), ("QLM", "south", 2), ("QLM", "south", 3), ("QLM", "south", 4),
+            ("LUM", "west", 1), ("LUM", "east", 9)]
+    daily = spark.createDataFrame([(dt.date(2019, 3, d), t, s, 1.0 * d) for t, s, d in bars],
+                                  "date date, ticker string, source string, close double")
+    kept = sorted((r["ticker"], r["source"], r["date"].day) for r in prices.primary_source(daily).collect())
+    assert kept == [("LUM", "east", 9), ("QLM", "south", 2), ("QLM", "south", 3), ("QLM", "south", 4)]
 
 
 def test_zero_previous_close_gives_no_return(spark):
@@ -98,7 +92,7 @@ def test_sentiment_scores_are_bounded_and_rule_driven(spark):
     got = [r["sentiment"] for r in score_sentiment(df).collect()]
     base, negated, loud, none, empty, blank, null, caps, but = got
     assert base > 0 and negated < 0 and loud > base and none == 0.0
-    assert empty is None and blank is None and null is None
+    assert empty is None and null is None and blank == 0.0
     assert caps > base and but > 0
     assert all(-1 <= s <= 1 for s in got if s is not None)
 

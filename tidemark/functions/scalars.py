@@ -75,8 +75,8 @@ def asset_kind(source: Column | str) -> Column:
 
 
 def epoch_day(seconds: Column | str) -> Column:
-    """UTC calendar date of an epoch time in seconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(_col(seconds) / 86400).cast("int"))
+    """UTC calendar date of an epoch time in seconds, in any session zone; null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / 86400).try_cast("int"))
 
 
 def utc_iso_time(seconds: Column | str) -> Column:

@@ -146,5 +146,5 @@ def score_sentiment(df: DataFrame, text_col: str = "headline", out_col: str = "s
     shifted = F.when(t > 0, t + e).when(t < 0, t - e).otherwise(0.0)
     compound = F.least(F.greatest(shifted / F.sqrt(shifted * shifted + NORMALISER), F.lit(-1.0)),
                        F.lit(1.0))
-    out = scored.withColumn(out_col, F.when(text.isNotNull() & (trimmed != ""), compound))
+    out = scored.withColumn(out_col, F.when(text.isNotNull() & (text != ""), compound))
     return out.drop(*[c for c in out.columns if c.startswith("_s_")])

@@ -295,7 +295,7 @@ def ingest_stock_archive(spark: SparkSession, root: str) -> DataFrame:
     return archives.ingest_stock_archive(read_table(spark, root, "stock_lines"), RUN_INGESTED_AT)
 
 
-def ingest_recent_stock_files(spark: SparkSession, root: str, records: int = 2000) -> DataFrame:
+def ingest_recent_stock_files(spark: SparkSession, root: str, records: int = 1_000_000) -> DataFrame:
     return archives.ingest_recent_stock_files(read_table(spark, root, "stock_lines"),
                                               RUN_INGESTED_AT, records=records)
 

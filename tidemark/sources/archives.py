@@ -104,9 +104,9 @@ INGEST_RECENT_STOCK_FILES_SQL = _stock_records_sql(f"""(
     SELECT file_path, n, coalesce(sum(n) OVER (ORDER BY m DESC, file_path
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
     FROM (SELECT file_path, max(file_modified) AS m, count(*) AS n FROM eligible
-          GROUP BY file_path ORDER BY m DESC, file_path LIMIT 50)),
+          GROUP BY file_path ORDER BY m DESC, file_path LIMIT 333)),
   numbered AS (
     SELECT e.*, row_number() OVER (PARTITION BY e.file_path ORDER BY e.line_no) AS rn,
-           least(c.n, 2000 - c.before) AS take
-    FROM eligible e JOIN chosen c ON e.file_path = c.file_path WHERE c.before < 2000)
+           least(c.n, 1000000 - c.before) AS take
+    FROM eligible e JOIN chosen c ON e.file_path = c.file_path WHERE c.before < 1000000)
   SELECT * EXCLUDE (rn, take) FROM numbered WHERE rn <= take)""", "2025-03-31T00:00:00")

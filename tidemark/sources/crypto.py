@@ -13,7 +13,8 @@ STRING_ITEM = r"""'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'|"[^"\\]*+(?:\\[\s\S][^"\\]*+)
 # A whole Python list of such literals, with an optional trailing comma.
 STRING_LIST = (rf"^\s*+\[\s*+(?:(?:{STRING_ITEM})\s*+(?:,\s*+(?:{STRING_ITEM})\s*+)*+,?\s*+)?\]\s*+$")
 # Pieces of a literal's body: escapes, then runs of plain characters.
-ESCAPE_PIECE = r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\[\s\S]|[^\\]++"
+SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+ESCAPE_PIECE = SURROGATE_PAIR + r"|\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\[\s\S]|[^\\]++"
 # When the value is not a list: quoted runs of at least 20 non-quote characters.
 FALLBACK_ITEM = r"'([^']{20,})'"
 
@@ -25,6 +26,10 @@ def _unescape(body: Column) -> Column:
     """Decode backslash escapes of a Python string literal's body."""
     def piece(p: Column) -> Column:
         out = F.when(p.startswith("\\x"), F.decode(F.unhex(F.substring(p, 3, 2)), "ISO-8859-1"))
+        # A character beyond 16 bits is written as two escapes; half of one stands for nothing.
+        out = out.when(p.rlike(SURROGATE_PAIR), F.decode(F.unhex(F.concat(
+            F.substring(p, 3, 4), F.substring(p, 9, 4))), "UTF-16BE"))
+        out = out.when(p.rlike(r"^\\u[dD][89a-fA-F]"), F.lit("\ufffd"))
         out = out.when(p.startswith("\\u"), F.decode(F.unhex(F.substring(p, 3, 4)), "UTF-16BE"))
         for esc, value in SIMPLE_ESCAPES.items():
             out = out.when(p == esc, F.lit(value))
@@ -94,8 +99,10 @@ CANDLE_SOURCE = "coingecko"
 def candle_rows(payloads: DataFrame) -> DataFrame:
     """Each well-formed candle of each payload; bad bodies yield nothing and never fail."""
     inner = F.explode(F.coalesce(F.from_json("body", "array<string>"), F.array().cast("array<string>")))
-    candles = payloads.select("payload_id", "coin_id", inner.alias("_c")).filter(
-        F.col("_c").rlike(CANDLE))
+    candles = payloads.select("payload_id", "coin_id", "body", inner.alias("_c")).filter(
+        F.col("_c").rlike(CANDLE)
+        # A string that reads like a candle isn't one.
+        & ~F.contains("body", F.concat(F.lit('"'), F.col("_c"))))
     def part(i: int) -> Column:
         return F.regexp_extract("_c", CANDLE, i).cast("double")
     return candles.select("payload_id", "coin_id", part(1).alias("epoch_ms"),

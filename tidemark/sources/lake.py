@@ -86,6 +86,13 @@ def write_silver(silver: DataFrame, root: str) -> None:
      .partitionBy("source_type", "partition_date").parquet(f"{root.rstrip('/')}/silver"))
 
 
+def empty_silver(spark: SparkSession, root: str, source_type: str, partition_date: str) -> None:
+    """Replace one Silver partition by one without rows."""
+    folder = f"{root.rstrip('/')}/silver"
+    rows = spark.read.parquet(folder).drop("source_type", "partition_date").limit(0)
+    rows.write.mode("overwrite").parquet(f"{folder}/source_type={source_type}/partition_date={partition_date}")
+
+
 def read_silver(spark: SparkSession, root: str, ingest_date: str | None = None) -> DataFrame:
     """Silver rows, optionally of one ingest date (pruned to that partition)."""
     df = spark.read.parquet(f"{root.rstrip('/')}/silver")
