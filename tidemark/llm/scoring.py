@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
@@ -46,7 +47,7 @@ def _write_blocks(docs: DataFrame, text: str, doc_id: str, train: Column) -> Dat
         ids, marks, texts, held, made = [], [], [], 0, 0
 
         def block() -> pa.RecordBatch:
-            vocabulary, codes = np.unique(np.concatenate(texts), return_inverse=True)
+            codes, vocabulary = pd.factorize(np.concatenate(texts))
             row = {"block": (TaskContext.get().partitionId() << 32) + made, "doc_ids": list(ids), "train": list(marks),
                    "sizes": [len(t) for t in texts], "n_words": len(codes), "vocabulary": vocabulary.tobytes(),
                    "codes": _pack(codes.astype(np.uint32))}
@@ -81,7 +82,7 @@ class _Block:
         codes = _unpack(row["codes"], np.uint32, row["n_words"]).astype(np.uint64)
         # Every document ends with the end token, so the word before a document's first is one too.
         before = np.roll(codes, 1)
-        pairs, pair_of = np.unique(before * np.uint64(len(vocabulary)) + codes, return_inverse=True)
+        pair_of, pairs = pd.factorize(before * np.uint64(len(vocabulary)) + codes)
         first, second = np.divmod(pairs, np.uint64(len(vocabulary)))
         pair_keys = mix(mix(vocabulary[first]) + vocabulary[second])
         keys = np.concatenate([vocabulary & ~np.uint64(1), pair_keys | np.uint64(1)])  # the last bit tells pairs from words
@@ -205,9 +206,11 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
                 word, context, pair = _counts_of(row)
                 learn = np.repeat(np.asarray(row["train"], bool), row["sizes"])
                 word, context, pair = word[learn] - 1, context[learn] - 1, pair[learn] - 1
-                cells, n = np.unique(np.stack([frequency_bucket(context), bin_(pair, context), bin_(word, n_train - 1)], 1)
-                                     .astype(np.int64), axis=0, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in cells.T), pa.array(n)], ["bucket", "pair", "word", "n"])
+                # One number holds a cell: bucket, pair bin and word bin, the bins from 0.
+                cell = (frequency_bucket(context) << 24) + ((bin_(pair, context) + 1).astype(np.int64) << 12)
+                at, cells = pd.factorize(cell + (bin_(word, n_train - 1) + 1).astype(np.int64))
+                parts = (cells >> 24, (cells >> 12 & 4095) - 1, (cells & 4095) - 1, np.bincount(at, minlength=len(cells)))
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in parts], ["bucket", "pair", "word", "n"])
 
     # Bins bound the number of cells, whatever the size of the corpus.
     cells = (rows.mapInArrow(hold_out, "bucket bigint, pair bigint, word bigint, n bigint")
