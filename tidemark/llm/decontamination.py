@@ -89,7 +89,7 @@ def _block_key(print_: Column, cells: Column, block: Column) -> Column:
 
 
 def index_items(items: DataFrame, text: str = "text", item_id: str = "item_id") -> DataFrame:
-    """Item fingerprints under every block value within one bit, with the item's words.
+    """Item fingerprints under every block value within one bit, with the hash and number of the item's words.
 
     An item uses the longest window that fits at every offset.  Items of fewer
     than ``MIN_ITEM_WORDS`` words are too short to tell a copy from chance and
@@ -108,7 +108,8 @@ def index_items(items: DataFrame, text: str = "text", item_id: str = "item_id")
     masks = F.array(F.lit(0).cast("long"), *[F.lit(1 << b).cast("long") for b in range(BLOCK_BITS)])
     index = (shifted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).withColumn("mask", F.explode(masks))
             .withColumn("key", _block_key(F.col("item_print"), F.col("cells"), F.col("block")).bitwiseXOR(F.col("mask")))
-            .select("key", "item_id", "item_words", "offset", "item_print"))
+            .select("key", "item_id", F.xxhash64("item_words").alias("words_hash"), F.size("item_words").alias("n_words"),
+                    "offset", "item_print"))
     return cut_lineage(index, "item-index")
 
 
@@ -170,18 +171,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
             F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= F.least("cells", F.lit(RADIUS)))
         found = near if found is None else found.unionByName(near)
     begin = F.col("at") * CELL - F.col("offset")
-    places = cut_lineage(found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "item_id", "item_words",
+    places = cut_lineage(found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "item_id", "words_hash", "n_words",
                                       begin.alias("begin")).distinct(), "leak-candidates")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
     # Words are split once per document with candidates; each place then takes its own slice.
-    listed = places.groupBy("id", "hash").agg(F.collect_set(F.struct("item_id", "item_words", "begin")).alias("places"))
+    listed = places.groupBy("id", "hash").agg(F.collect_set(F.struct("item_id", "words_hash", "n_words", "begin")).alias("places"))
     split = (texts.join(listed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
              .select("doc_id", "text_hash", passage_words(F.col("body")).alias("words"), "places"))
     passage = lambda p: F.slice("words", F.greatest(p.begin, F.lit(0)) + 1,
-                                F.greatest(F.size(p.item_words) + F.least(p.begin, F.lit(0)), F.lit(0)))
+                                F.greatest(p.n_words + F.least(p.begin, F.lit(0)), F.lit(0)))
     placed = split.select("doc_id", "text_hash", F.explode(F.transform("places", lambda p: F.struct(
-        p.item_id.alias("item_id"), p.item_words.alias("item_words"), F.greatest(p.begin, F.lit(0)).alias("first_word"),
+        p.item_id.alias("item_id"), p.words_hash.alias("words_hash"), F.greatest(p.begin, F.lit(0)).alias("first_word"),
         passage(p).alias("passage")))).alias("p")).select("doc_id", "text_hash", "p.*")
+    whole = items.select(F.col(item_id).alias("item_id"), passage_words(F.col(item_text)).alias("item_words")).distinct()
+    placed = placed.join(whole.withColumn("words_hash", F.xxhash64("item_words")), ["item_id", "words_hash"])
     # Shared shingles cover their words, so a passage that lacks half of the item's words can't be similar enough.
     placed = placed.filter(2 * F.size(F.array_intersect("item_words", "passage")) >= F.size(F.array_distinct("item_words")))
     sets = placed.select("doc_id", "text_hash", "item_id", "first_word", _shingles(F.col("item_words")).alias("a"),
