@@ -52,25 +52,25 @@ def test_silver_job_writes_partitions_and_replaces_only_those_run(spark, scratch
     assert "PartitionFilters: [isnotnull(partition_date" in plan
 
 
-def test_gold_refresh_is_idempotent_and_checked(spark, scratch, odd_bronze):
+def test_gold_refresh_sets_broken_rows_aside_and_is_idempotent(spark, scratch, odd_bronze):
     current = silver.build_silver(odd_bronze)
-    with pytest.raises(gold.ContractViolation):
-        gold.build_gold(spark, current, scratch, "2026-07-29T00:00:00")
-    assert not os.path.exists(lake.gold_path(scratch, "daily_prices"))
-    current = current.filter(F.col("ticker").isNotNull() & (
-        (F.col("source_type") != "intraday") | F.col("interval").isNotNull()))
-    first = {r["table_name"]: r["rows"] for r in
-             gold.build_gold(spark, current, scratch, "2026-07-30T00:00:00").collect()}
-    assert sorted(first) == sorted(GOLD_TABLE_NAMES)
-    again = {r["table_name"]: r["rows"] for r in
-             gold.build_gold(spark, current, scratch, "2026-07-31T00:00:00").collect()}
-    assert again == first
+    built = {name: table.count() for name, table in gold.gold_tables(gold.current_silver(current)).items()}
+
+    def refresh(day: str) -> dict[tuple[str, str], int]:
+        return {(r["table_name"], r["outcome"]): r["rows"] for r in gold.refresh_gold(spark, current, scratch, day).collect()}
+    first = refresh("2026-07-30T00:00:00")
+    assert sorted(t for t, outcome in first if outcome == "written") == sorted(GOLD_TABLE_NAMES)
+    assert first["daily_prices", "null ticker"] > 0
+    assert {t: sum(n for (name, _), n in first.items() if name == t) for t in built} == built
+    aside = spark.read.parquet(f"{scratch}/gold_rejected").groupBy("table_name", "reason").count().collect()
+    assert {(r["table_name"], r["reason"]): r["count"] for r in aside} == {k: n for k, n in first.items() if k[1] != "written"}
+    assert refresh("2026-07-31T00:00:00") == first
     written = spark.read.parquet(lake.gold_path(scratch, "daily_returns"))
+    assert written.count() == first["daily_returns", "written"]
     assert dict(written.dtypes)["return_pct"] == "decimal(10,6)"
-    assert {r[0] for r in written.select("updated_at").distinct().collect()} == {
-        dt.datetime(2026, 7, 31)}
-    empty = current.limit(0)
-    assert gold.build_gold(spark, empty, scratch, "2026-08-01T00:00:00").count() == 0
+    assert {r[0] for r in written.select("updated_at").distinct().collect()} == {dt.datetime(2026, 7, 31)}
+    assert gold.build_gold(spark, current.limit(0), scratch, "2026-08-01T00:00:00").count() == 0
+    assert written.count() == first["daily_returns", "written"]
 
 
 def test_contract_check_counts_each_violation(spark):

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.scalars import ISO_DATE_PATTERN
-from tidemark.operators import metrics as metric_ops
 from tidemark.operators import news, prices
 from tidemark.operators.dedup import latest_ingest_records
 from tidemark.schemas import GOLD_TABLE_NAMES, GOLD_TABLES
-from tidemark.sources.lake import gold_path, write_gold
-
-
-def gold_tables(silver: DataFrame, per_ticker: int = 2000, per_source: int = 300,
-                lexicon=None) -> dict[str, DataFrame]:
-    """The nine Gold tables from one Silver input, as lazy DataFrames sharing their inputs."""
-    daily = prices.daily_prices(silver)
-    returns = prices.daily_returns(prices.primary_source(daily))
-    headlines = news.news_headlines(silver, per_ticker, lexicon)
-    return {
-        "daily_prices": daily,
-        "daily_returns": returns,
+from tidemark.session import cut_lineage
+from tidemark.sources.lake import write_gold
+
+
+def gold_tables(silver: DataFrame, per_ticker: int = 2000, per_source: int = 300, lexicon=None,
+                each: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> dict[str, DataFrame]:
+    """The nine Gold tables from one Silver input.
+
+    ``each`` gets every table as it is built; what it returns takes the
+    table's place, also as the input of the tables derived from it.
+    """
+    daily = each("daily_prices", prices.daily_prices(silver))
+    returns = each("daily_returns", prices.daily_returns(prices.primary_source(daily)))
+    headlines = each("news_headlines", news.news_headlines(silver, per_ticker, lexicon))
+    derived = {
         "top_movers": prices.top_movers(returns),
         "rolling_volatility_7d": prices.rolling_volatility(returns),
         "news_volume_per_coin": news.news_volume(silver),
-        "news_headlines": headlines,
         "news_sentiment_daily": news.news_sentiment_daily(headlines, returns),
         "intraday_prices": prices.intraday_prices(silver),
         "silver_sample": prices.silver_sample(silver, per_source),
     }
+    return {"daily_prices": daily, "daily_returns": returns, "news_headlines": headlines,
+            **{name: each(name, table) for name, table in derived.items()}}
 
 
 def current_silver(silver: DataFrame) -> DataFrame:
@@ -72,43 +76,53 @@ def check_gold_contract(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [check_contract(tables[t], t) for t in GOLD_TABLE_NAMES])
 
 
-class ContractViolation(ValueError):
-    """A Gold table broke its declared constraints; nothing was written for it."""
+def contract_outcome(table: str) -> F.Column:
+    """``written``, or the first rule that a row of ``table`` breaks: ``null COLUMN`` or ``overflow COLUMN``."""
+    spec = GOLD_TABLES[table]
+    broken = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in spec.key + spec.required]
+    broken += [F.when(_overflow(c, p, s), F.lit(f"overflow {c}")) for c, (p, s) in spec.decimals.items()]
+    return F.coalesce(*broken, F.lit("written"))
 
 
-def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, updated_at: str,
-               **options) -> DataFrame:
-    """Rebuild all nine Gold tables from Silver; returns per-table row counts as run metrics.
+def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str, updated_at: str,
+                 **options) -> DataFrame:
+    """Rebuild all nine Gold tables from Silver; returns (table_name, outcome, rows).
 
-    Silver is first reduced to each record's latest ingest.  All nine tables
-    are checked against their contracts before any is replaced; a violation
-    raises and leaves every Gold table as it was.  A rerun on the same input
-    rewrites the same rows with a new ``updated_at``.  Empty Silver writes
-    nothing and returns no rows.
+    Silver is first reduced to each record's latest ingest.  Every table is
+    built and checked before the first one is replaced.  Rows that break its
+    contract are not written to it but kept under ``gold_rejected``, with the
+    table's name, the reason and the row as JSON; tables built from theirs
+    still see them.  A rerun on the same input rewrites the same rows with a
+    new ``updated_at``.  Empty Silver writes nothing and returns no rows.
     """
     if silver.isEmpty():
-        return spark.createDataFrame([], "table_name string, rows bigint")
-    current = current_silver(silver).persist()
-    tables = {name: df.persist() for name, df in gold_tables(current, **options).items()}
-    try:
-        verdicts = check_gold_contract(tables).collect()
-        broken = [v.asDict() for v in verdicts
-                  if v["duplicate_keys"] or v["null_violations"] or v["overflows"]]
-        if broken:
-            raise ContractViolation(f"Gold tables break their contracts: {broken}")
-        for name in GOLD_TABLE_NAMES:
-            write_gold(tables[name], name, gold_root, updated_at)
-    finally:
-        for df in tables.values():
-            df.unpersist()
-        current.unpersist()
-    written = {name: spark.read.parquet(gold_path(gold_root, name)) for name in GOLD_TABLE_NAMES}
-    return metric_ops.table_counts(written).filter(F.col("table_name") != "total")
-
-
-def gold_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per-table row counts of the nine tables, without writing them."""
-    return metric_ops.table_counts(tables).filter(F.col("table_name") != "total")
+        return spark.createDataFrame([], "table_name string, outcome string, rows bigint")
+    checked: dict[str, DataFrame] = {}
+
+    def check(name: str, table: DataFrame) -> DataFrame:
+        checked[name] = cut_lineage(table.withColumn("outcome", contract_outcome(name)), name)
+        return checked[name].drop("outcome")
+
+    gold_tables(cut_lineage(current_silver(silver), "current-silver"), each=check, **options)
+    good = F.col("outcome") == "written"
+    for name, table in checked.items():
+        write_gold(table.filter(good), name, gold_root, updated_at)
+    rejected = [table.filter(~good).select(F.lit(name).alias("table_name"), F.col("outcome").alias("reason"),
+                                           F.to_json(F.struct(*GOLD_TABLES[name].columns)).alias("row"))
+                for name, table in checked.items()]
+    reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(f"{gold_root.rstrip('/')}/gold_rejected")
+    none_yet = spark.createDataFrame([(name, "written", 0) for name in checked], "table_name string, outcome string, rows bigint")
+    counts = [table.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "outcome", "rows")
+              for name, table in checked.items()]
+    return (reduce(DataFrame.unionByName, counts, none_yet)
+            .groupBy("table_name", "outcome").agg(F.sum("rows").alias("rows")))
+
+
+def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, updated_at: str,
+               **options) -> DataFrame:
+    """Refresh Gold and return the rows written to each table (see ``refresh_gold``)."""
+    report = refresh_gold(spark, silver, gold_root, updated_at, **options)
+    return report.filter(F.col("outcome") == "written").select("table_name", "rows")
 
 
 def table_page(table: DataFrame, name: str, limit: int = 50, offset: int = 0,
@@ -207,13 +221,23 @@ news_sentiment_daily AS (
 {select}"""
 
 
-BUILD_GOLD_SQL = _gold_from_silver_sql("\nUNION ALL ".join(
-    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {source}"
-    for name, source in [("daily_prices", "daily_prices"), ("daily_returns", "daily_returns"),
-                         ("top_movers", "top_movers"), ("rolling_volatility_7d", "rolling_volatility_7d"),
-                         ("news_volume_per_coin", "news_volume"), ("news_headlines", "kept_headlines"),
-                         ("news_sentiment_daily", "news_sentiment_daily"),
-                         ("intraday_prices", "intraday_prices"), ("silver_sample", "silver_sample")]))
+def _refresh_sql() -> str:
+    sources = {"news_volume_per_coin": "news_volume", "news_headlines": "kept_headlines"}
+    parts = []
+    for name, spec in GOLD_TABLES.items():
+        # Tone scores lie between -1 and 1, so they fit their decimal; the statement has no scores.
+        sizes = {c: size for c, size in spec.decimals.items() if c not in ("sentiment", "avg_sentiment")}
+        rules = [f"WHEN \"{c}\" IS NULL THEN 'null {c}'" for c in spec.key + spec.required]
+        rules += [f"WHEN \"{c}\" IS NOT NULL AND TRY_CAST(\"{c}\" AS DECIMAL({p},{s})) IS NULL THEN 'overflow {c}'"
+                  for c, (p, s) in sizes.items()]
+        parts.append(f"SELECT '{name}' AS table_name, CASE {' '.join(rules)} ELSE 'written' END AS outcome, 1 AS n "
+                     f"FROM {sources.get(name, name)}\nUNION ALL SELECT '{name}', 'written', 0")
+    return _gold_from_silver_sql("SELECT table_name, outcome, CAST(sum(n) AS BIGINT) AS rows FROM ("
+                                 + "\nUNION ALL ".join(parts) + ") GROUP BY table_name, outcome")
+
+
+GOLD_REFRESH_REPORT_SQL = _refresh_sql()
+BUILD_GOLD_SQL = f"SELECT table_name, rows FROM ({GOLD_REFRESH_REPORT_SQL}) WHERE outcome = 'written'"
 
 
 def _contract_sql() -> str:

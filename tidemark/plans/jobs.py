@@ -14,7 +14,7 @@ from tidemark.operators import catalog, compare, dedup, metrics, news, prices, q
 from tidemark.operators import series
 from tidemark.plans import gold, pages, silver
 from tidemark.sources import archives, charts, crypto, feeds, lake
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, shared_dir
 from tidemark.sources.tables import read_table
 
 
@@ -365,9 +365,16 @@ def gold_input(spark: SparkSession, root: str) -> DataFrame:
     return gold.current_silver(cut_lineage(silver_table(spark, root), "silver"))
 
 
+def gold_refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new Gold layer from the cleaned records; rows written and rejected per table, by reason."""
+    written = cut_lineage(silver_table(spark, root), "silver")
+    return gold.refresh_gold(spark, written, shared_dir(spark, "lake"), RUN_INGESTED_AT)
+
+
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Per-table row counts of the Gold refresh over the cleaned, current Silver."""
-    return gold.gold_counts(gold.gold_tables(gold_input(spark, root)))
+    """Refresh a new Gold layer from the cleaned records; rows written to each table."""
+    written = cut_lineage(silver_table(spark, root), "silver")
+    return gold.build_gold(spark, written, shared_dir(spark, "lake"), RUN_INGESTED_AT)
 
 
 def check_gold_contract(spark: SparkSession, root: str) -> DataFrame:
