@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import catalog, compare, dedup, metrics, news, prices, quality, sentiment
+from tidemark.operators import catalog, compare, dedup, intervals, lexicon, metrics, news, prices, quality, sentiment
 from tidemark.operators import series
 from tidemark.plans import gold, pages, silver
 from tidemark.sources import archives, charts, crypto, feeds, lake
@@ -392,6 +392,16 @@ def table_page(spark: SparkSession, root: str, name: str = "daily_prices", limit
     return gold.table_page(table, name, limit, offset, column, text, start, end)
 
 
+def lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Tone of every news headline by the lexicon table."""
+    return lexicon.lexicon_scores(bronze(spark, root), read_table(spark, root, "sentiment_lexicon"))
+
+
+def fill_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Intraday bars with missing 5-minute, 15-minute and hourly ones built from finer bars."""
+    return intervals.fill_intervals(intraday_table(spark, root))
+
+
 # Operations.
 
 def layer_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -62,13 +62,16 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     The directory comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, one is created under the system temp folder.
+    checkpoint directory).  When neither is set, a local session gets one
+    under the system temp folder; on a cluster, whose machines don't share
+    that folder, this raises.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="tidemark-checkpoint-")
         spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")
