@@ -124,10 +124,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", t
                 counts.append(len(words))
                 found = []
                 for label, needle in needles:
-                    at = joined.find(needle)
+                    word, last, at = 0, 0, joined.find(needle)
                     while at >= 0:
-                        found.append({"label": label, "word": joined.count(b" ", 0, at)})
-                        at = joined.find(needle, at + 1)
+                        word += joined.count(b" ", last, at)
+                        found.append({"label": label, "word": word})
+                        last, at = at, joined.find(needle, at + 1)
                 places.append(sorted(found, key=lambda x: (x["word"], x["label"])))
                 lines = data.split(b"\n") if not index.prefix_words.isdisjoint(words) else []
                 blocks.append([{"label": index.labels[t], "line": n, "containment": share}
