@@ -1,147 +1,93 @@
-"""Benchmark decontamination with SimHash windows, on built-in functions only.
-
-Documents are cut into cells of a few words.  A window is a run of whole cells,
-so a document has one window per cell and window length instead of one per
-word.  Benchmark items are fingerprinted at every offset a cell border can have
-in them, which makes up for the coarser step: wherever a passage stands, one
-window covers exactly the words of one item fingerprint.
-
-Fingerprints within ``RADIUS`` bits (fewer for windows of one or two cells) are found by their blocks: of two
-fingerprints that differ in at most 3 bits, one of the 2 blocks differs in at
-most 1, so items are listed under every block value with at most one bit
-changed.  What is found is then compared exactly.
+"""Benchmark decontamination by shared word runs, complete and on built-in functions only.
+
+An item and a passage are compared by their runs of five words.  A passage that
+reaches the threshold can lack only a small share of the item's runs, so it
+must hold one of any few that together weigh more than that share.  Those few,
+the ones that the fewest items use, are looked up in all documents by an
+equi-join of hashes.  Around each hit, every passage is compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.llm.words import words_of
 from tidemark.session import cut_lineage
 
-CELL = 8  # words
-WINDOW_CELLS = (1, 2, 4, 6)  # window lengths; at most 63 words fit a counter
-COUNTERS = 4  # longs of eight counters: one counter for each of 32 bits
-RADIUS = 3
-BLOCKS = 2
-BLOCK_BITS = 16
-SHINGLE = 5
-MIN_ITEM_WORDS = 2 * CELL - 1
-MAX_BROADCAST_ITEMS = 20_000
+SHINGLE = 5  # words; an item with fewer is one run as a whole
+MIN_ITEM_WORDS = 15
+MAX_BROADCAST_ROWS = 1_000_000
 
 SEPARATORS = r"[^\p{L}\p{N}]+"
 
-_LANES = 0x0101010101010101  # eight counters of one byte in a long
-_TOP = 0x4040404040404040
-
 
 def passage_words(text: Column) -> Column:
     """Lower-case words of letters and digits, so that punctuation doesn't hide a copy."""
     return words_of(F.lower(text), SEPARATORS)
 
 
-def _total(parts: list[Column]) -> Column:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out + part
-    return out
-
+def _runs(words: Column, width: Column, of) -> Column:
+    """``of`` every run of ``width`` words, in order; fewer words have none."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.when(F.size(words) >= width, F.transform(starts, lambda i: of(F.slice(words, i, width))))
 
-def cell_counters(hashes: Column, step: int) -> list[Column]:
-    """Arrays that hold, per cell, eight counts of set hash bits in each element.
-
-    A cell starts every ``step`` words and has ``CELL`` words.
-    """
-    starts = F.when(F.size(hashes) < CELL, F.array().cast("array<int>")).otherwise(
-        F.sequence(F.lit(0), F.size(hashes) - CELL, F.lit(step)))
 
-    def counts(k: int) -> Column:
-        bits = lambda i, j: F.shiftrightunsigned(F.get(hashes, i + j), k).bitwiseAND(F.lit(_LANES))
-        return F.transform(starts, lambda i: _total([bits(i, j) for j in range(CELL)]))
+def _shingles(words: Column, width: Column) -> Column:
+    return F.coalesce(_runs(words, width, lambda run: F.array_join(run, " ")), F.array().cast("array<string>"))
 
-    return [counts(k) for k in range(COUNTERS)]
-
-
-def fingerprints(counters: list[Column], cells: int, step: int) -> Column:
-    """The SimHash of every run of ``cells`` cells that are ``step`` places apart.
-
-    A bit is set if more than half of the window's words have it set.  Adding
-    63 less half the length lifts exactly those counters to bit 6 of their byte.
-    """
-    lift = (63 - cells * CELL // 2) * _LANES
-    last = F.size(counters[0]) - (cells - 1) * step - 1
 
-    def simhash(i: Column) -> Column:
-        out = F.lit(0).cast("long")
-        for k, counter in enumerate(counters):
-            count = _total([F.get(counter, i + j * step) for j in range(cells)])
-            out = out.bitwiseOR(F.shiftleft(F.shiftrightunsigned((count + F.lit(lift)).bitwiseAND(F.lit(_TOP)), 6), k))
-        return out
-
-    return F.when(last < 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), simhash))
+def _weight(shingles: Column) -> Column:
+    return F.length(F.array_join(shingles, ""))
 
 
-def _block_key(print_: Column, cells: Column, block: Column) -> Column:
-    """Window length, block number and block value in one long."""
-    value = F.call_function("shiftrightunsigned", print_, block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-    return (cells * BLOCKS + block).cast("long") * (1 << BLOCK_BITS) + value
+def item_texts(items: DataFrame, text: str = "text", item_id: str = "item_id") -> DataFrame:
+    """Id, words, their hash and the width of runs of every item that has words; equal rows count once."""
+    return (items.select(F.col(item_id).alias("item_id"), passage_words(F.col(text)).alias("item_words")).distinct()
+            .filter(F.size("item_words") >= MIN_ITEM_WORDS)
+            .withColumns({"words_hash": F.xxhash64("item_words"), "width": F.least(F.size("item_words"), F.lit(SHINGLE))}))
 
 
-def index_items(items: DataFrame, text: str = "text", item_id: str = "item_id") -> DataFrame:
-    """Item fingerprints under every block value within one bit, with the hash and number of the item's words.
+def index_items(texts: DataFrame, threshold: float) -> DataFrame:
+    """Hashes of the runs of which every passage similar enough to an item holds at least one.
 
-    An item uses the longest window that fits at every offset.  Items of fewer
-    than ``MIN_ITEM_WORDS`` words are too short to tell a copy from chance and
-    are left out, as are null texts; equal rows count once.
+    Runs are taken by the number of items that use them, fewest first, until
+    they weigh more than a similar passage can lack.
     """
-    sized = (items.select(F.col(item_id).alias("item_id"), passage_words(F.col(text)).alias("item_words")).distinct()
-             .filter(F.size("item_words") >= MIN_ITEM_WORDS)
-             .withColumn("hashes", F.transform("item_words", lambda w: F.xxhash64(w))))
-    counters = [f"c{k}" for k in range(COUNTERS)]
-    counted = sized.withColumns(dict(zip(counters, cell_counters(F.col("hashes"), 1))))
-    fits = F.size("item_words") + 1
-    cells = F.coalesce(*[F.when(fits >= (c + 1) * CELL, F.lit(c)) for c in reversed(WINDOW_CELLS)])
-    prints = F.coalesce(*[F.when(F.col("cells") == c, fingerprints([F.col(n) for n in counters], c, CELL)) for c in WINDOW_CELLS])
-    shifted = (counted.withColumn("cells", cells).withColumn("prints", F.slice(prints, 1, CELL))
-               .select("item_id", "item_words", "cells", F.posexplode_outer("prints").alias("offset", "item_print")))
-    masks = F.array(F.lit(0).cast("long"), *[F.lit(1 << b).cast("long") for b in range(BLOCK_BITS)])
-    index = (shifted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).withColumn("mask", F.explode(masks))
-            .withColumn("key", _block_key(F.col("item_print"), F.col("cells"), F.col("block")).bitwiseXOR(F.col("mask")))
-            .select("key", "item_id", F.xxhash64("item_words").alias("words_hash"), F.size("item_words").alias("n_words"),
-                    "offset", "item_print"))
-    return cut_lineage(index, "item-index")
-
-
-def document_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per window: the document, the window's first cell and its fingerprint.
-
-    Rows carry no words, so that a long document isn't copied once per window.
+    runs = (texts.select("words_hash", "width", "item_words").dropDuplicates(["words_hash"])
+            .select("words_hash", "width", (F.size("item_words") - F.col("width") + 1).alias("n_runs"),
+                    F.explode(F.array_distinct(_runs(F.col("item_words"), F.col("width"), lambda run: F.struct(
+                        F.xxhash64(run).alias("key"), F.length(F.array_join(run, " ")).alias("weight"))))).alias("run"))
+            .select("words_hash", "width", "n_runs", "run.*"))
+    users = runs.groupBy("key").agg(F.count("*").alias("users"))
+    item = Window.partitionBy("words_hash")
+    ranked = item.orderBy("users", F.desc("weight"), "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighed = runs.join(users, "key").withColumns({
+        "before": F.sum("weight").over(ranked) - F.col("weight"), "total": F.sum("weight").over(item)})
+    return weighed.filter(F.col("before") <= (1 - threshold + 1e-9) * F.col("total")).select("key", "words_hash", "width", "n_runs")
+
+
+def document_runs(docs: DataFrame, widths: list[int], text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row per run of words: the document, the run's first word and its hash.
+
     The outer explodes keep the optimiser from testing the arrays for emptiness
-    in an early filter, which would compute them twice, nested in one another.
+    in an early filter, which would compute them twice.
     """
-    hashed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                         F.transform(passage_words(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"))
-    counters = [f"c{k}" for k in range(COUNTERS)]
-    counted = hashed.select("doc_id", "text_hash",
-                            *[c.alias(n) for n, c in zip(counters, cell_counters(F.col("hashes"), CELL))])
-    by_length = F.array(*[F.struct(F.lit(c).alias("cells"), fingerprints([F.col(n) for n in counters], c, 1).alias("prints"))
-                          for c in WINDOW_CELLS])
-    return (counted.select("doc_id", "text_hash", by_length.alias("lengths"))
-            .select("doc_id", "text_hash", F.explode_outer("lengths").alias("length"))
-            .select("doc_id", "text_hash", F.col("length.cells").alias("cells"),
-                    F.posexplode("length.prints").alias("at", "print"))
-            .filter("print is not null"))
-
-
-def _shingles(words: Column) -> Column:
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(words, i, SHINGLE), " ")))
+    split = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), passage_words(F.col(text)).alias("words"))
+    by_width = F.array(*[_runs(F.col("words"), F.lit(w), F.xxhash64) for w in widths])
+    return (split.select("id", "hash", F.explode_outer(by_width).alias("runs"))
+            .select("id", "hash", F.posexplode_outer("runs").alias("at", "key")))
 
 
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0), lambda acc, s: acc + F.length(s))
+def _best_place(runs: Column, item: Column, first: Column, n_runs: Column, base: Column) -> Column:
+    """The highest similarity of the item to a passage of its length, with the place (negative, so that early ones win).
+
+    ``runs`` are those of the document from word ``base`` on.  Passages start at
+    ``first`` and later; one that starts before the document is cut to what is there.
+    """
+    window = lambda s: F.slice(runs, F.greatest(s, F.lit(0)) - base + 1, n_runs + F.least(s, F.lit(0)))
+    return F.array_max(F.transform(F.sequence(first, first + 2 * n_runs - 2), lambda s: F.struct(
+        (_weight(F.array_intersect(item, window(s))) / _weight(F.array_union(item, window(s)))).alias("similarity"),
+        (-F.greatest(s, F.lit(0))).alias("place"))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id", item_text: str = "text",
@@ -151,46 +97,44 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
     Returns (doc_id, text_hash, item_id, first_word, similarity); ``text_hash``
     is Spark's ``xxhash64`` of the text and tells apart documents that share an
     id.  Similarity is the weighted Jaccard measure of the five-word shingles
-    of the item and of the document's passage at that place; a shingle weighs
-    as many characters as it has.  An item that a document repeats is listed
+    of the item and of a passage with as many words; a shingle weighs as many
+    characters as it has.  An item of fewer than five words is one shingle, so
+    only exact copies of it count.  An item that a document repeats is listed
     once, at its best place.  Null and empty texts hold no copies.
 
-    The item index is broadcast.  A large benchmark is split by item into
-    parts of proven size, and the documents are searched once per part.
+    The item index is broadcast.  That of a large benchmark is split into parts
+    of proven size, and the documents are searched once per part.
     """
-    parts = max(1, -(-items.count() // MAX_BROADCAST_ITEMS))
-    # Written out once: joined in place, the optimiser would compute fingerprints anew for every candidate.
-    written = cut_lineage(document_windows(docs, text, doc_id), "windows")
-    windows = (written.withColumn("block", F.explode(F.array(*[F.lit(b) for b in range(BLOCKS)])))
-               .withColumn("key", _block_key(F.col("print"), F.col("cells"), F.col("block"))))
+    whole = cut_lineage(item_texts(items, item_text, item_id), "items")
+    index = cut_lineage(index_items(whole, threshold), "item-index")
+    widths = sorted(r["width"] for r in index.select("width").distinct().collect()) or [SHINGLE]
+    parts = max(1, -(-index.count() // MAX_BROADCAST_ROWS))
+    runs = document_runs(docs, widths, text, doc_id)
     found = None
     for part in range(parts):
-        some = items if parts == 1 else items.filter(F.pmod(F.xxhash64(item_id), F.lit(parts)) == part)
-        index = F.broadcast(index_items(some, item_text, item_id))
-        near = windows.join(index, "key").filter(
-            F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= F.least("cells", F.lit(RADIUS)))
-        found = near if found is None else found.unionByName(near)
-    begin = F.col("at") * CELL - F.col("offset")
-    places = cut_lineage(found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "item_id", "words_hash", "n_words",
-                                      begin.alias("begin")).distinct(), "leak-candidates")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
+        some = index if parts == 1 else index.filter(F.pmod("key", F.lit(parts)) == part)
+        # Hits are told apart only by stretches as long as the item, so that a text full of them stays linear.
+        hits = runs.join(F.broadcast(some), "key").select(
+            "id", "hash", "words_hash", "width", "n_runs", F.floor(F.col("at") / F.col("n_runs")).cast("int").alias("stretch"))
+        found = hits if found is None else found.unionByName(hits)
+    places = cut_lineage(found.distinct(), "leak-candidates")
     # Words are split once per document with candidates; each place then takes its own slice.
-    listed = places.groupBy("id", "hash").agg(F.collect_set(F.struct("item_id", "words_hash", "n_words", "begin")).alias("places"))
+    listed = places.groupBy("id", "hash").agg(F.collect_list(F.struct("words_hash", "width", "n_runs", "stretch")).alias("places"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
     split = (texts.join(listed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
              .select("doc_id", "text_hash", passage_words(F.col("body")).alias("words"), "places"))
-    passage = lambda p: F.slice("words", F.greatest(p.begin, F.lit(0)) + 1,
-                                F.greatest(p.n_words + F.least(p.begin, F.lit(0)), F.lit(0)))
+    # A passage that holds a hit starts less than the item's length before it.
+    first = lambda p: (p.stretch - 1) * p.n_runs + 1
+    base = lambda p: F.greatest(first(p), F.lit(0))
     placed = split.select("doc_id", "text_hash", F.explode(F.transform("places", lambda p: F.struct(
-        p.item_id.alias("item_id"), p.words_hash.alias("words_hash"), F.greatest(p.begin, F.lit(0)).alias("first_word"),
-        passage(p).alias("passage")))).alias("p")).select("doc_id", "text_hash", "p.*")
-    whole = items.select(F.col(item_id).alias("item_id"), passage_words(F.col(item_text)).alias("item_words")).distinct()
-    placed = placed.join(whole.withColumn("words_hash", F.xxhash64("item_words")), ["item_id", "words_hash"])
-    # Shared shingles cover their words, so a passage that lacks half of the item's words can't be similar enough.
-    placed = placed.filter(2 * F.size(F.array_intersect("item_words", "passage")) >= F.size(F.array_distinct("item_words")))
-    sets = placed.select("doc_id", "text_hash", "item_id", "first_word", _shingles(F.col("item_words")).alias("a"),
-                         _shingles(F.col("passage")).alias("b"))
-    both = sets.withColumn("shared", _weight(F.array_intersect("a", "b"))).withColumn("all", _weight(F.array_union("a", "b")))
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("place")))
-    return (both.withColumn("similarity", F.col("shared") / F.col("all")).filter(F.col("similarity") >= threshold)
-            .groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best"))
+        p.words_hash.alias("words_hash"), p.n_runs.alias("n_runs"), first(p).alias("first"), base(p).alias("base"),
+        F.slice("words", base(p) + 1, first(p) - base(p) + 3 * p.n_runs + p.width - 3).alias("near")))).alias("p")
+    ).select("doc_id", "text_hash", "p.*")
+    sets = placed.join(whole, "words_hash").select(
+        "doc_id", "text_hash", "item_id", "first", "n_runs", "base",
+        F.array_distinct(_shingles(F.col("item_words"), F.col("width"))).alias("item"), _shingles(F.col("near"), F.col("width")).alias("runs"))
+    likely = sets.filter(_weight(F.array_intersect("item", "runs")) >= (threshold - 1e-9) * _weight(F.col("item")))
+    best = likely.withColumn("best", _best_place(*[F.col(c) for c in ("runs", "item", "first", "n_runs", "base")]))
+    return (best.groupBy("doc_id", "text_hash", "item_id").agg(F.max("best").alias("best"))
+            .filter(F.col("best.similarity") >= threshold)
             .select("doc_id", "text_hash", "item_id", (-F.col("best.place")).alias("first_word"), "best.similarity"))
