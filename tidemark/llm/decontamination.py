@@ -15,7 +15,6 @@ from tidemark.llm.words import words_of
 from tidemark.session import cut_lineage
 
 SHINGLE = 5  # words; an item with fewer is one run as a whole
-MIN_ITEM_WORDS = 15
 MAX_BROADCAST_ROWS = 1_000_000
 
 SEPARATORS = r"[^\p{L}\p{N}]+"
@@ -43,7 +42,7 @@ def _weight(shingles: Column) -> Column:
 def item_texts(items: DataFrame, text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Id, words, their hash and the width of runs of every item that has words; equal rows count once."""
     return (items.select(F.col(item_id).alias("item_id"), passage_words(F.col(text)).alias("item_words")).distinct()
-            .filter(F.size("item_words") >= MIN_ITEM_WORDS)
+            .filter(F.size("item_words") > 0)
             .withColumns({"words_hash": F.xxhash64("item_words"), "width": F.least(F.size("item_words"), F.lit(SHINGLE))}))
 
 
