@@ -1,16 +1,19 @@
-"""License scan: an exact containment join of text blocks with license templates.
+"""License scan: an exact containment join of word windows with license templates.
 
 Template words are ordered by how often the corpus uses them, rarest first.  A
-block that holds the asked share of a template's words must hold one of its
-few rarest words, so only blocks with such a word are compared further.
+text that holds the asked share of a template's words must hold one of its few
+rarest words, so only texts with such a word are compared further.  Windows run
+across line ends, because notices are wrapped.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -36,6 +39,8 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
+SLACK = 2  # a notice may be spread over this many times the words of its template
+
 # Bytes that no word holds; everything outside ASCII belongs to words.
 _NOT_WORD = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _TO_SPACE = bytes(32 if _NOT_WORD.match(bytes([b])) else b for b in range(256))
@@ -70,7 +75,7 @@ class TemplateIndex:
         self.threshold = threshold
         self.order = {w: i for i, w in enumerate(sorted(
             {w for _, t in templates for w in t.encode().split()}, key=lambda w: (frequency.get(w, 0), w)))}
-        self.sets, self.need, self.labels = [], [], []
+        self.sets, self.need, self.labels, self.spans = [], [], [], []
         self.prefix: dict[bytes, list[tuple[int, int]]] = {}
         for label, text in templates:
             words = sorted(set(text.encode().split()), key=self.order.__getitem__)
@@ -80,6 +85,7 @@ class TemplateIndex:
             self.sets.append(words)
             self.need.append(need)
             self.labels.append(label)
+            self.spans.append(SLACK * len(text.split()))
         self.prefix_words = frozenset(self.prefix)
 
     def match(self, block: set[bytes]) -> list[tuple[int, float]]:
@@ -95,6 +101,25 @@ class TemplateIndex:
                                   if possible >= self.need[template] else 0)
         return [(t, n / len(self.sets[t])) for t, n in sorted(best.items()) if n >= self.need[t]]
 
+    def find(self, words: list[bytes]) -> list[tuple[int, int, float]]:
+        """Every notice as its first word, its template and the share of the template's words in it."""
+        found = []
+        for template, _ in self.match(set(words)):
+            wanted, notices = set(self.sets[template]), []
+            for start in [i for i, w in enumerate(words) if w in wanted]:
+                window = words[start : start + self.spans[template]]
+                held = wanted.intersection(window)
+                if len(held) < self.need[template]:
+                    continue
+                end = start + 1 + max(map(window.index, held))
+                # Of overlapping windows the fullest counts, and of equal ones the shortest.
+                if not notices or start >= notices[-1][1]:
+                    notices.append((start, end, len(held)))
+                elif len(held) > notices[-1][2] or (len(held), end) == (notices[-1][2], notices[-1][1]):
+                    notices[-1] = (start, end, len(held))
+            found += [(start, template, n / len(wanted)) for start, _, n in notices]
+        return sorted(found)
+
 
 _RESULT = ("doc_id bigint, n_words bigint, phrases array<struct<label:string,word:bigint>>, "
            "blocks array<struct<label:string,line:bigint,containment:double>>")
@@ -102,11 +127,11 @@ _RESULT = ("doc_id bigint, n_words bigint, phrases array<struct<label:string,wor
 
 def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", templates=TEMPLATES,
                   phrases=PHRASES, threshold: float = 0.8) -> DataFrame:
-    """One row per input row: word count, places of phrases, and lines that contain a template.
+    """One row per input row: word count, places of phrases, and notices that follow a template.
 
-    A block is a line.  It matches a template when it holds at least
-    ``threshold`` of the template's distinct words.  ``word`` counts the words
-    of the text from 0.  Null and empty texts have no words and no matches.
+    A notice is a run of words, over one or more lines, that holds at least
+    ``threshold`` of the template's distinct words; ``line`` is where it
+    begins.  Lines and words count from 0.  Null and empty texts have no words and no matches.
     """
     frequency = count_template_words(docs, text, [w for _, t in templates for w in t.encode().split()])
     index = TemplateIndex(templates, frequency, threshold)
@@ -130,9 +155,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", t
                         found.append({"label": label, "word": word})
                         last, at = at, joined.find(needle, at + 1)
                 places.append(sorted(found, key=lambda x: (x["word"], x["label"])))
-                lines = data.split(b"\n") if not index.prefix_words.isdisjoint(words) else []
-                blocks.append([{"label": index.labels[t], "line": n, "containment": share}
-                               for n, line in enumerate(lines) for t, share in index.match(set(line.split()))])
+                notices = index.find(words) if not index.prefix_words.isdisjoint(words) else []
+                ends = list(accumulate(len(line.split()) for line in data.split(b"\n"))) if notices else []
+                blocks.append([{"label": index.labels[t], "line": bisect_right(ends, word), "containment": share}
+                               for word, t, share in notices])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(struct)),
                  pa.array(blocks, pa.list_(block_type))], ["doc_id", "n_words", "phrases", "blocks"])
