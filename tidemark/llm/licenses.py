@@ -18,18 +18,31 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-# Label and words of license notices, as their publishers ask authors to write them.
+_GPL = "(?:gnu|the) general public licen[sc]e"
+
+
+def _versioned(name: str, version: int) -> str:
+    """A pattern for a license name and its version, also in forms like "v3", "either version 3" and "version 2 or 3"."""
+    mark = "(?:version |v |v)"
+    return rf" {name} (?:(?:[^ \d]+ ){{0,4}}?{mark})?(?:\d (?:\d )?(?:or |and )+{mark}?)*{version} "
+
+
+# Label and words of license notices, as their publishers ask authors to write them, and a
+# pattern for what tells the license from others with nearly the same notice.
 TEMPLATES = (
-    ("mit", "released under the mit license"),
+    ("mit", "released under the mit license",
+     " under (?:(?:the|terms|of|conditions|permissive|free|open|source) )*mit | mit (?:[^ ]+ )?licen[sc]e "),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("gpl-2", "this work is licensed under the gnu general public license version 2"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("apache-2", "licensed under the apache license version 2 0", _versioned("apache(?: software)?(?: licen[sc]e)?", 2)),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", _versioned(_GPL, 3)),
+    ("gpl-2", "this work is licensed under the gnu general public license version 2", _versioned(_GPL, 2)),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
+     f" {_GPL} "),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", " cc by nc "),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", " attribution (?!non|share|no |noderiv)"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
+     _versioned("mozilla public licen[sc]e", 2)),
     ("proprietary", "all rights reserved"),
 )
 # Label and phrase whose words must stand one after another.
@@ -74,10 +87,10 @@ class TemplateIndex:
     def __init__(self, templates, frequency: dict[bytes, int], threshold: float) -> None:
         self.threshold = threshold
         self.order = {w: i for i, w in enumerate(sorted(
-            {w for _, t in templates for w in t.encode().split()}, key=lambda w: (frequency.get(w, 0), w)))}
-        self.sets, self.need, self.labels, self.spans = [], [], [], []
+            {w for _, t, *_ in templates for w in t.encode().split()}, key=lambda w: (frequency.get(w, 0), w)))}
+        self.sets, self.need, self.labels, self.spans, self.names = [], [], [], [], []
         self.prefix: dict[bytes, list[tuple[int, int]]] = {}
-        for label, text in templates:
+        for label, text, *name in templates:
             words = sorted(set(text.encode().split()), key=self.order.__getitem__)
             need = max(1, math.ceil(threshold * len(words) - 1e-9))
             for position, word in enumerate(words[: len(words) - need + 1]):
@@ -86,6 +99,7 @@ class TemplateIndex:
             self.need.append(need)
             self.labels.append(label)
             self.spans.append(SLACK * len(text.split()))
+            self.names.append(re.compile("".join(name).encode()))
         self.prefix_words = frozenset(self.prefix)
 
     def match(self, block: set[bytes]) -> list[tuple[int, float]]:
@@ -109,7 +123,7 @@ class TemplateIndex:
             for start in [i for i, w in enumerate(words) if w in wanted]:
                 window = words[start : start + self.spans[template]]
                 held = wanted.intersection(window)
-                if len(held) < self.need[template]:
+                if len(held) < self.need[template] or not self.names[template].search(b" " + b" ".join(window) + b" "):
                     continue
                 end = start + 1 + max(map(window.index, held))
                 # Of overlapping windows the fullest counts, and of equal ones the shortest.
@@ -130,10 +144,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", t
     """One row per input row: word count, places of phrases, and notices that follow a template.
 
     A notice is a run of words, over one or more lines, that holds at least
-    ``threshold`` of the template's distinct words; ``line`` is where it
-    begins.  Lines and words count from 0.  Null and empty texts have no words and no matches.
+    ``threshold`` of the template's distinct words and, if the template has a
+    pattern, the license name that it asks for; ``line`` is where it begins.
+    Lines and words count from 0.  Null and empty texts have no words and no matches.
     """
-    frequency = count_template_words(docs, text, [w for _, t in templates for w in t.encode().split()])
+    frequency = count_template_words(docs, text, [w for _, t, *_ in templates for w in t.encode().split()])
     index = TemplateIndex(templates, frequency, threshold)
     needles = [(label, b" " + phrase.encode() + b" ") for label, phrase in phrases]
     struct = pa.struct([("label", pa.string()), ("word", pa.int64())])
