@@ -1,7 +1,7 @@
 """Secret scan: candidates from patterns, judged by how widely each one is copied.
 
 A credential that appears under one owner looks live.  One that many owners
-and repositories share is an example out of documentation.  Every candidate is
+or repositories share is an example out of documentation.  Every candidate is
 hashed, and the hashes are counted over the whole corpus.
 """
 
@@ -50,7 +50,7 @@ def find_spans(text: str, patterns: tuple = BASE_PATTERNS) -> list[dict]:
 
 
 def find_candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", owner: str = "source",
-                    repository: str = "doc_id") -> DataFrame:
+                    repository: str | None = None) -> DataFrame:
     """Every row with the spans of its whole text that match a pattern; a null text has none."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +61,7 @@ def find_candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                                              ["doc_id", "owner", "repository", "spans"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(owner).cast("string").alias("owner"),
-                       F.col(repository).cast("string").alias("repository"), F.col(text).alias("text"))
+                       (F.lit(None) if repository is None else F.col(repository)).cast("string").alias("repository"), F.col(text).alias("text"))
     return rows.mapInArrow(scan, _SCHEMA)
 
 
@@ -77,11 +77,13 @@ def count_owners(candidates: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", owner: str = "source",
-                 repository: str = "doc_id", max_owners: int = 1, max_repositories: int = 2) -> DataFrame:
+                 repository: str | None = None, max_owners: int = 1, max_repositories: int = 2) -> DataFrame:
     """One row per input row: its spans, each with owner counts and whether it looks live.
 
     A candidate looks live when at most ``max_owners`` owners and
-    ``max_repositories`` repositories hold it.  Null owners count as none.
+    ``max_repositories`` repositories hold it.  Without a column of repositories
+    only owners count, however many documents of theirs hold it.  Null owners
+    and repositories count as none.
     Rows without candidates, empty and null texts get an empty array, and
     repeated rows stay repeated.
     """
