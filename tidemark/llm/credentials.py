@@ -24,7 +24,9 @@ BASE_PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 )
 MORE_PATTERNS = (
-    ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*"), 0, 40),
+    # Up to the END line; a key that is cut off ends where the next one begins or the text ends.
+    ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?"
+                               r"(?:-----END [A-Z ]*PRIVATE KEY-----|(?=-----BEGIN )|\Z)"), 0, 40),
     ("bearer", re.compile(r"[Bb]earer\x20+([A-Za-z0-9._~+/=-]+)"), 1, 20),
     ("url_login", re.compile(r"[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,64}:([^\s:/@]+)@"), 1, 6),
 )
