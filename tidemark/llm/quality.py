@@ -36,7 +36,7 @@ RULES = (
     Rule("length", "n_words", 20, None),
     Rule("word_length", "mean_word_chars", 2.0, 15.0),
     Rule("symbols", "symbols_per_word", None, 0.1),
-    Rule("stop_words", "stop_words", 1, None),
+    Rule("stop_words", "stop_word_share", 0.05, None),
     Rule("repeated_lines", "dup_line_share", None, 0.5),
     Rule("repeated_words", "repeat_word_share", None, 0.3),
 )
@@ -90,13 +90,12 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         "_n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long")})
     hashed = staged.withColumn("_windows", window_hashes(F.col("_words")))
     words, lines = F.col("_words"), F.col("_lines")
-    stop = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
     return hashed.withColumn("quality", F.struct(
         F.size(words).cast("long").alias("n_words"), F.col("_word_chars").alias("word_chars"),
         F.col("_n_symbols").alias("n_symbols"), F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_windows")).alias("n_repeat_words"),
-        F.size(F.array_intersect(words, stop)).cast("long").alias("n_stop_words"))
+        F.size(F.filter(words, lambda w: F.lower(w).isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"))
     ).drop("_words", "_lines", "_word_chars", "_n_symbols", "_windows")
 
 
@@ -108,7 +107,7 @@ def _measures(q: Column) -> dict[str, Column]:
         "symbols_per_word": q.getField("n_symbols") / words,
         "dup_line_share": q.getField("n_dup_lines") / F.greatest(q.getField("n_lines"), F.lit(1)),
         "repeat_word_share": q.getField("n_repeat_words") / words,
-        "stop_words": q.getField("n_stop_words"),
+        "stop_word_share": q.getField("n_stop_words") / words,
     }
 
 
