@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm import credentials, decontamination, licenses, mixing, neardup, quality, scoring, sharding, toxicity, warc
+from tidemark.llm import (collocations, credentials, decontamination, licenses, mixing, neardup, quality, repeats, scoring, sharding,
+                          toxicity, warc, whitening)
 from tidemark.sources.tables import read_table
 
 TOXIC = 0.5
@@ -96,3 +97,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", q.n_words.alias("n_words"), q.word_chars.alias("word_chars"), q.n_symbols.alias("n_symbols"),
                         q.n_dup_lines.alias("n_dup_lines"), q.n_repeat_words.alias("n_repeat_words"),
                         failed.alias("base_failed"), (~failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 32 main directions, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes that stand in an earlier one."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
