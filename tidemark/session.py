@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,13 +88,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return matches is not None and len(matches) > 0
 
 
-def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def cut_lineage(df: DataFrame, name: str = "lineage", replaces: DataFrame | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint directory and read it back.
 
     Computing the plan once and continuing from files survives the loss of
     executors and keeps later plans short.  (``DataFrame.checkpoint`` would
-    compute an unpersisted plan twice: once to count, once to save.)
+    compute an unpersisted plan twice: once to count, once to save.)  Once the
+    new table is complete, the files behind ``replaces`` go if an earlier call
+    wrote them; nothing may read that table any more.
     """
     path = shared_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    if replaces is not None:
+        drop_written(replaces)
+    return table
+
+
+def drop_written(table: DataFrame) -> None:
+    """Remove the files of a table that ``cut_lineage`` returned; other tables stay as they are."""
+    path = _written.pop(table, None)
+    if path:
+        jpath = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
