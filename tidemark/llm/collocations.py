@@ -4,12 +4,12 @@ The texts are dealt into a few shards, which are scanned in turn, over and over.
 Words are counted from the start.  A longer phrase is counted from the scan after
 both phrases one word shorter, without its first and without its last word, have
 reached the threshold, until every shard has been scanned once with it.  So
-lengths overlap: most phrases are known after little more than one cycle, and
-phrases that hold a rare word are never shuffled.
+lengths overlap, and phrases that hold a rare word are never shuffled.
 
 A scan knows the frequent phrases as a bit map of bounded size.  A wrong bit
 only lets a phrase in that can't reach the threshold; no phrase is missed and
-none is counted twice in a shard.
+none is counted twice in a shard.  Counts are kept by hash, in ranges; only
+phrases that reach the threshold are looked up in the texts again.
 """
 
 from __future__ import annotations
@@ -18,44 +18,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemark.llm.packing import pack, pack_sorted, pack_text, unpack, unpack_sorted, unpack_text
 from tidemark.llm.words import hash_spans, lower_bytes, mix
 from tidemark.session import allow_group_limit, cut_lineage, shared_dir
 
-SHARDS = 4
-BLOCK_BYTES = 1 << 22
-LEAST_BITS, MOST_BITS = 16, 27  # log2 of the size of a bit map: 8 KB to 16 MB
+SHARDS = 3
+BLOCK_BYTES = 1 << 23
+RANGE_WORDS = 4_000_000  # words of text for each hash range
+LEAST_BITS, MOST_BITS = 16, 30  # log2 of the size of a bit map: at most 128 MB for each length
 NO_LANGUAGE = "und"
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 32]] = True
 _BREAK = np.zeros(256, bool)
 _BREAK[[*range(10, 14), *b".,;:!?"]] = True
-
-
-class _FrequentPhrases:
-    """A bit map of the hashes of frequent phrases."""
-
-    def __init__(self, bits: int, cells: np.ndarray, masks: np.ndarray) -> None:
-        self.bits = bits
-        self.map = np.zeros(1 << (bits - 3), np.uint8)
-        self.map[cells] = masks
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> np.uint64(64 - self.bits)
-        return (self.map[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
-def _frequent(totals: DataFrame, sizes: list[int], threshold: int) -> list[_FrequentPhrases]:
-    """For each number of words, the phrases that have reached the threshold so far; ``sizes`` tells how many there are."""
-    bits = [min(MOST_BITS, max(LEAST_BITS, (16 * size).bit_length())) for size in sizes]
-    slot = F.element_at(F.array(*[F.shiftrightunsigned("hash", 64 - b) for b in bits]), F.col("words"))
-    cells = (totals.filter((F.col("words") <= len(sizes)) & (F.col("n") >= threshold))
-             .select("words", slot.alias("slot")).groupBy("words", F.shiftright("slot", 3).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("mask")).toArrow())
-    words, cell, mask = (cells.column(c).to_numpy() for c in ("words", "cell", "mask"))
-    return [_FrequentPhrases(b, cell[words == k], mask[words == k].astype(np.uint8)) for k, b in enumerate(bits, 1)]
+_WORDS = np.uint64(7)  # the last bits of a phrase's key hold its number of words
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
@@ -76,105 +56,200 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 sizes[lang] = sizes.get(lang, 0) + cut + 1
                 data = data[cut:]
                 if sum(sizes.values()) >= BLOCK_BYTES:
-                    lang_ = max(sizes, key=sizes.get)
-                    del sizes[lang_]
-                    yield lang_, np.concatenate(held.pop(lang_))
+                    largest = max(sizes, key=sizes.get)
+                    del sizes[largest]
+                    yield largest, np.concatenate(held.pop(largest))
     for lang, parts in held.items():
         yield lang, np.concatenate(parts)
 
 
-def _spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The given spans of the bytes as an array of strings."""
-    size = end - start
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    taken = data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])]
-    return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)]).cast(pa.string())
+def _word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edge = np.concatenate([[True], _GAP[data] | _BREAK[data], [True]])
+    turn = np.flatnonzero(edge[1:] != edge[:-1])
+    return turn[::2], turn[1::2]
 
 
-def _count_phrases(lang: str, data: np.ndarray, scans: list[list[_FrequentPhrases]], longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts in one block of the phrases that are active now and weren't at any earlier scan of this shard.
+class _Phrases:
+    """All phrases of a block, by number of words: their keys and whether their words belong to one piece."""
 
-    ``scans`` holds, for each scan of the shard so far and last for this one,
-    the frequent phrases of 1, 2... words.
-    """
-    edge = np.concatenate([[True], _GAP[data] | _BREAK[data], [True]])
-    turn = np.flatnonzero(edge[1:] != edge[:-1])
-    start, end = turn[::2], turn[1::2]
-    if not len(start):
+    def __init__(self, row: dict, longest: int) -> None:
+        self.data = unpack_text(row["texts"], row["bytes"])
+        self.start, self.end = _word_spans(self.data)
+        word = hash_spans(self.data, self.start, self.end)
+        piece = np.cumsum(_BREAK[self.data], dtype=np.int32)[self.start]
+        lang = np.frombuffer(row["lang"].encode(), np.uint8)
+        # Mixed once more, so that the word "de" in "en" differs from the word "en" in "de".
+        full = mix(word + mix(hash_spans(lang, np.array([0]), np.array([len(lang)]))))
+        self.keys, self.whole = [], []
+        for words in range(1, longest + 1):
+            last = max(0, len(word) - words + 1)
+            if words > 1:
+                full = mix(full[:last] * np.uint64(0x9E3779B97F4A7C15) + word[words - 1 :])
+            self.keys.append(full & ~_WORDS | np.uint64(words))
+            self.whole.append(piece[:last] == piece[words - 1 :])
+
+
+class _Frequent:
+    """The phrases that have reached the threshold after a scan: how many, and a bit map of their keys for each length."""
+
+    def __init__(self, bits: int, longest: int) -> None:
+        self.bits, self.sizes = bits, [0] * (longest - 1)
+        self.maps = [np.zeros(1 << (bits - 3), np.uint8) for _ in self.sizes]
+
+    def has(self, words: int, keys: np.ndarray) -> np.ndarray:
+        slot = keys >> np.uint64(64 - self.bits)
+        return self.maps[words - 1][slot >> np.uint64(3)] & (np.uint8(128) >> (slot & np.uint64(7)).astype(np.uint8)) > 0
+
+    def both_parts(self, phrases: _Phrases, words: int) -> np.ndarray:
+        """Whether each phrase of so many words is frequent both without its first and without its last word."""
+        shorter = self.has(words - 1, phrases.keys[words - 2])
+        return shorter[:-1] & shorter[1:]
+
+
+_COUNTS = "range int, size bigint, keys binary, counts binary, holders binary, sizes array<bigint>, maps array<binary>"
+_COUNTS_SCHEMA = pa.schema([("range", pa.int32()), ("size", pa.int64()), ("keys", pa.binary()),
+                            ("counts", pa.binary()), ("holders", pa.binary()), ("sizes", pa.list_(pa.int64())),
+                            ("maps", pa.list_(pa.binary()))])
+
+
+def _count_block(row: dict, before: _Frequent | None, now: _Frequent | None, longest: int, ranges: int) -> Iterator[dict]:
+    """Counts of the phrases that are active now and weren't at the last scan of this shard, by range of keys."""
+    phrases = _Phrases(row, longest)
+    found = [] if before else [phrases.keys[0]]
+    for words in range(2, longest + 1):
+        if now and len(phrases.keys[words - 1]):
+            wanted = phrases.whole[words - 1] & now.both_parts(phrases, words)
+            if before:
+                wanted &= ~before.both_parts(phrases, words)
+            found.append(phrases.keys[words - 1][wanted])
+    if not found:
         return
-    piece = np.cumsum(_BREAK[data])[start]
-    # Words joined by single spaces, so that a phrase is one span.
-    size = end - start + 1
-    offset = np.concatenate([[0], np.cumsum(size)])
-    clean = data[np.minimum(np.repeat(start - offset[:-1], size) + np.arange(offset[-1]), len(data) - 1)]
-    clean[offset[1:] - 1] = 32
-    word = hash_spans(data, start, end)
-    seed = hash_spans(np.frombuffer(lang.encode(), np.uint8), np.array([0]), np.array([len(lang.encode())]))[0]
-    phrase = mix(word + seed)
-    shorter, at = phrase, np.arange(len(word))
-    for words in range(1, longest + 1):
-        if words > 1:
-            last = len(word) - words + 1
-            if last < 1:
-                return
-            phrase = mix(shorter[:last] * np.uint64(0x9E3779B97F4A7C15) + word[words - 1 :])
-            wanted = piece[:last] == piece[words - 1 :]
-            for k, known in enumerate(reversed(scans)):
-                active = known[words - 2].has(shorter[:last]) & known[words - 2].has(shorter[1 : last + 1])
-                wanted &= ~active if k else active
-            at = np.flatnonzero(wanted)
-            shorter = phrase
-        elif len(scans) > 1:
-            continue  # words are counted at the first scan of a shard
-        if len(at):
-            distinct, first, n = np.unique(phrase[at], return_index=True, return_counts=True)
-            first = at[first]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(n)), pa.array(np.full(len(n), words, np.int32)),
-                _spans(clean, offset[first], offset[first + words] - 1), pa.array(distinct.view(np.int64)), pa.array(n)],
-                ["lang", "words", "phrase", "hash", "n"])
-
-
-_COUNTS = "lang string, words int, phrase string, hash bigint, n bigint"
-
-
-def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3, threshold: int = 10) -> DataFrame:
-    """(lang, words, phrase, n): how often each phrase of up to ``longest`` words occurs in each language.
-
-    Complete for all words, and for every longer phrase that occurs ``threshold``
-    times or more; other phrases may be missing or have too small a count.
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    cuts = np.searchsorted(keys >> np.uint64(64 - ranges), np.arange((1 << ranges) + 1, dtype=np.uint64))
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            yield {"range": k, "size": b - a, "keys": pack_sorted(keys[a:b]), "counts": pack(counts[a:b]),
+                   "holders": pack(np.full(b - a, row["block"], np.int64))}
+
+
+def _add_counts(table: pa.Table, done: int, threshold: int, longest: int, ranges: int, bits: int) -> pa.Table:
+    """One range's counts so far; phrases of up to ``done`` words are complete, so rare ones go."""
+    rows = table.select(["range", "size", "keys", "counts", "holders"]).to_pylist()
+    keys = np.concatenate([unpack_sorted(r["keys"], r["size"]) for r in rows])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    keys = keys[first]
+    counts = np.add.reduceat(np.concatenate([unpack(r["counts"], r["size"], np.int64) for r in rows])[order], first)
+    holders = np.concatenate([unpack(r["holders"], r["size"], np.int64) for r in rows])[order[first]]
+    words = (keys & _WORDS).astype(np.int64)
+    sizes, maps = [], []
+    for k in range(1, longest):
+        frequent = keys[(words == k) & (counts >= threshold)]
+        bit = np.zeros(1 << (bits - ranges), bool)
+        bit[(frequent << np.uint64(ranges)) >> np.uint64(64 - bits + ranges)] = True
+        sizes.append(len(frequent))
+        maps.append(pack(np.packbits(bit)))
+    kept = (words > done) | (counts >= threshold)
+    return pa.Table.from_pylist([{
+        "range": rows[0]["range"], "size": int(kept.sum()), "keys": pack_sorted(keys[kept]), "counts": pack(counts[kept]),
+        "holders": pack(holders[kept]), "sizes": sizes, "maps": maps}], _COUNTS_SCHEMA)
+
+
+def _write_texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """Blocks of lower-case texts of one language, dealt into shards."""
+    schema = "block bigint, lang string, n bigint, bytes bigint, texts binary, shard int"
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for k, (language, data) in enumerate(_blocks(batches)):
+            yield pa.RecordBatch.from_pylist([{
+                "block": (part << 32) + k, "lang": language, "n": len(_word_spans(data)[0]), "bytes": len(data),
+                "texts": pack_text(data), "shard": (part + k) % SHARDS}], pa.schema([
+                    ("block", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("bytes", pa.int64()), ("texts", pa.binary()),
+                    ("shard", pa.int32())]))
+
+    path = shared_dir(docs.sparkSession, "phrase-texts")
+    (docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)), F.coalesce(F.col(text), F.lit("")))
+     .mapInArrow(gather, schema).write.partitionBy("shard").parquet(path))
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def count_phrases(texts: DataFrame, longest: int, threshold: int) -> DataFrame:
+    """(lang, words, phrase, n) of every phrase of up to ``longest`` words with ``threshold`` places or more.
+
+    Phrases are told apart by 61 bits of a hash.
     """
-    spark = docs.sparkSession
-    path = shared_dir(spark, "phrase-texts")
-    (docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                 F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS)).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(path))
-    dealt = spark.read.schema("lang string, text string, shard int").parquet(path)
+    spark = texts.sparkSession
+    total = texts.agg(F.sum("n")).first()[0] or 0
+    bits = min(MOST_BITS, max(LEAST_BITS, total.bit_length()))
+    ranges = min(bits - 3, max(1, (total // RANGE_WORDS).bit_length()))
     totals = spark.createDataFrame([], _COUNTS)
-    scans: list[list[_FrequentPhrases]] = []
-    sizes: list[list[int]] = []
+    scans: list[_Frequent | None] = [None]  # what each scan knows
     while True:
-        found = {r["words"]: r["n"] for r in totals.filter((F.col("words") < longest) & (F.col("n") >= threshold))
-                 .groupBy("words").agg(F.count("*").alias("n")).collect()}
-        size = [found.get(words, 0) for words in range(1, longest)]
-        # Frequent phrases only ever increase, so an equal number means the same ones.
-        while len(sizes) >= SHARDS and sizes[-SHARDS] == size:
-            if all(s == size for s in sizes[-SHARDS:]):
-                return totals.select("lang", "words", "phrase", "n")
-            scans.append(scans[-SHARDS])
-            sizes.append(size)
-        scan = len(scans)
-        scans.append(_frequent(totals, size, threshold))
-        sizes.append(size)
-        of_shard = spark.sparkContext.broadcast(scans[scan % SHARDS :: SHARDS])
+        scan = len(scans) - 1
+        now = scans[scan]
+        known = spark.sparkContext.broadcast((scans[scan - SHARDS] or _Frequent(bits, longest) if scan >= SHARDS else None, now))
+        done = (scan + 1) // SHARDS
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for language, data in _blocks(batches):
-                yield from _count_phrases(language, data, of_shard.value, longest)
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    parts = list(_count_block(batch.slice(k, 1).to_pylist()[0], *known.value, longest, ranges))
+                    yield pa.RecordBatch.from_pylist(parts, _COUNTS_SCHEMA)
+
+        def add(table: pa.Table) -> pa.Table:
+            return _add_counts(table, done, threshold, longest, ranges, bits)
+
+        counted = texts.filter(F.col("shard") == scan % SHARDS).drop("shard").mapInArrow(count, _COUNTS)
+        totals = cut_lineage(totals.unionByName(counted).groupBy("range").applyInArrow(add, _COUNTS), "phrase-counts", replaces=totals)
+        after = _Frequent(bits, longest)
+        slice_ = 1 << (bits - ranges - 3)
+        for row in totals.select("range", "sizes", "maps").toLocalIterator():
+            for k, packed in enumerate(row["maps"]):
+                after.sizes[k] += row["sizes"][k]
+                after.maps[k][row["range"] * slice_ : (row["range"] + 1) * slice_] = unpack(packed, slice_, np.uint8)
+        scans.append(after)
+        # Frequent phrases only ever increase, so equal numbers mean the same ones.
+        if scan >= SHARDS and all(s and s.sizes == after.sizes for s in scans[-SHARDS - 1 :]):
+            return _spell(texts, totals, threshold, longest)
+
+
+def _spell(texts: DataFrame, totals: DataFrame, threshold: int, longest: int) -> DataFrame:
+    """The frequent phrases as text, each from one block that holds it."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, counts, holders = (unpack_sorted(row["keys"], row["size"]), *(unpack(row[c], row["size"], np.int64)
+                                                                                  for c in ("counts", "holders")))
+                at = np.flatnonzero(counts >= threshold)
+                at = at[np.argsort(holders[at], kind="stable")]
+                for part in np.split(at, np.flatnonzero(np.diff(holders[at])) + 1) if len(at) else ():
+                    yield pa.RecordBatch.from_pylist([{"block": int(holders[part[0]]), "keys": keys[part].tobytes(),
+                                                       "counts": counts[part].tobytes()}])
+
+    def find(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.to_pylist()[0]
+        phrases = _Phrases(row, longest)
+        keys = np.frombuffer(b"".join(right.column("keys").to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(right.column("counts").to_pylist()), np.int64)
+        out = {"words": [], "phrase": [], "n": []}
+        for words in range(1, longest + 1):
+            asked = keys & _WORDS == words
+            at = np.flatnonzero(phrases.whole[words - 1])
+            found, first = np.unique(phrases.keys[words - 1][at], return_index=True)
+            at = at[first[np.searchsorted(found, keys[asked])]]
+            out["n"] += counts[asked].tolist()
+            out["words"] += [words] * len(at)
+            out["phrase"] += [b" ".join(phrases.data[phrases.start[i] : phrases.end[i]].tobytes() for i in range(a, a + words)).decode()
+                              for a in at.tolist()]
+        return pa.table({"lang": [row["lang"]] * len(out["n"]), "words": pa.array(out["words"], pa.int32()),
+                         "phrase": pa.array(out["phrase"], pa.string()), "n": pa.array(out["n"], pa.int64())})
 
-        counted = dealt.filter(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(count, _COUNTS)
-        totals = cut_lineage(totals.unionByName(counted).groupBy("lang", "words", "phrase")
-                             .agg(F.first("hash").alias("hash"), F.sum("n").alias("n")), "phrase-counts")
+    asked = totals.select("size", "keys", "counts", "holders").mapInArrow(ask, "block bigint, keys binary, counts binary")
+    held = texts.drop("shard").join(asked.select("block").distinct(), "block", "left_semi")
+    return cut_lineage(held.groupBy("block").cogroup(asked.groupBy("block"))
+                       .applyInArrow(find, "lang string, words int, phrase string, n bigint"), "frequent-phrases")
 
 
 def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3, threshold: int = 10,
@@ -190,9 +265,8 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     around it occurs at least ``within`` percent as often.  Null languages count
     as ``und``, null texts as empty; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    counts = count_phrases(docs, text, lang, longest, threshold)
-    frequent = counts.filter(F.col("n") >= threshold)
+    texts = _write_texts(docs, text, lang)
+    frequent = count_phrases(texts, longest, threshold)
     phrases = frequent.filter("words > 1").withColumnRenamed("n", "a")
     part = lambda side, count: frequent.select("lang", F.col("phrase").alias(side), F.col("n").alias(count))
     wide = lambda c: F.col(c).cast("decimal(19,0)")
@@ -206,8 +280,8 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
                    "s -> array_join(slice(split(phrase, ' '), s, m), ' '))))")
     around = (phrases.filter("words > 2").select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("longer"))
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
-    sizes = counts.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    allow_group_limit(spark, top)
+    sizes = texts.groupBy("lang").agg(F.sum("n").alias("n"))
+    allow_group_limit(docs.sparkSession, top)
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = (scored.join(around, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < within * F.col("a"), F.lit(True)))
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top))

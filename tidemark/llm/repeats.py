@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.llm.packing import pack, pack_sorted, pack_text, unpack, unpack_sorted, unpack_text
 from tidemark.llm.words import hash_spans
 from tidemark.session import cut_lineage
 
@@ -32,20 +33,12 @@ ANCHOR = 20
 BLOCK_BYTES = 1 << 22
 STEP = 1 << 19  # bytes whose passages are looked at together
 RANGE_BYTES = 1 << 25  # bytes of text for each hash range of anchors
-QUEUE_BYTES = 1 << 27  # suffixes that a queue holds in memory
+QUEUE_BYTES = 1 << 26  # suffixes that a queue holds in memory
 BATCH = 1 << 18
 
 _PLACE = np.uint64(STEP * 2 - 1)
 
 
-def _pack(values: np.ndarray | bytes) -> bytes:
-    return pa.compress(bytes(values), codec="zstd", asbytes=True)
-
-
-def _unpack(data: bytes, size: int, dtype: type | np.dtype = np.uint8) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True), dtype)
-
-
 _BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                     ("bytes", pa.int64()), ("texts", pa.binary())])
 
@@ -57,7 +50,7 @@ def _write_blocks(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{"block": (TaskContext.get().partitionId() << 32) + made, "doc_ids": ids, "bytes": held,
-                                                "sizes": [len(t) for t in texts], "texts": _pack(b"".join(texts))}], _BLOCK)
+                                                "sizes": [len(t) for t in texts], "texts": pack_text(b"".join(texts))}], _BLOCK)
 
         for batch in batches:
             for i, value in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -80,7 +73,7 @@ class _Passages:
 
     def __init__(self, row: dict, length: int) -> None:
         self.length = length
-        self.data = data = _unpack(row["texts"], row["bytes"])
+        self.data = data = unpack_text(row["texts"], row["bytes"])
         self.sizes = np.array(row["sizes"], np.int64)
         ends = np.cumsum(self.sizes)
         # Passages don't cross the end of a document, and rows without an id have none.
@@ -122,7 +115,7 @@ class _Passages:
 
 def _shared_anchors(blocks: DataFrame, ranges: int, length: int) -> DataFrame:
     """For each block and range of hashes, which of its anchors more than one document holds."""
-    schema = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("several", pa.binary())])
+    schema = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.int64()), ("several", pa.binary())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,20 +128,20 @@ def _shared_anchors(blocks: DataFrame, ranges: int, length: int) -> DataFrame:
                 short = (keys >> np.uint64(32 - ranges)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r for r, _, _ in parts], pa.int64()), pa.array([row["block"]] * len(parts), pa.int64()),
-                    pa.array([short[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                    pa.array([pack_sorted(short[a:b]) for _, a, b in parts], pa.binary()), pa.array([b - a for _, a, b in parts], pa.int64()),
                     pa.array([np.packbits(several[a:b]).tobytes() for _, a, b in parts], pa.binary())], schema=schema)
 
     def compare(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint32) for k in table.column("keys").to_pylist()]
+        keys = [unpack_sorted(k, n, np.uint32) for k, n in zip(table.column("keys").to_pylist(), table.column("n").to_pylist())]
         several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)) for s, k in zip(table.column("several").to_pylist(), keys)]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         holders = np.bincount(place, 1 + np.concatenate(several), len(distinct))
         shared = np.split(holders[place] > 1, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": table.column("block"), "range": table.column("range"),
-                         "n": pa.array([len(k) for k in keys], pa.int64()),
+                         "n": table.column("n"),
                          "shared": pa.array([np.packbits(s).tobytes() for s in shared], pa.binary())})
 
-    sent = blocks.mapInArrow(send, "range bigint, block bigint, keys binary, several binary")
+    sent = blocks.mapInArrow(send, "range bigint, block bigint, keys binary, n bigint, several binary")
     return cut_lineage(sent.groupBy("range").applyInArrow(compare, "block bigint, range bigint, n bigint, shared binary"), "shared-anchors")
 
 
@@ -172,23 +165,30 @@ def _chosen_runs(row: dict, shared: pa.Table, length: int) -> tuple[_Passages, n
     return passages, np.flatnonzero(np.isin(passages.key, common))
 
 
+def _joined(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The given spans of the data, one behind the other."""
+    return data[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
 def _binaries(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    taken = data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])]
-    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken)])
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(_joined(data, start, size))])
 
 
-_SUFFIXES = "key bigint, suffix binary, before binary, nearest int, farthest int, block bigint, run int, low bigint, high bigint"
+_PARTS = {"after": np.uint8, "before": np.uint8, "nearest": np.uint8, "run": np.int32, "low": np.int64, "high": np.int64}
+_SENT = "shard bigint, block bigint, n bigint, size bigint, text binary, " + ", ".join(f"{name} binary" for name in _PARTS)
+_SUFFIXES = "suffix binary, before binary, nearest int, block bigint, run int, low bigint, high bigint"
 
 
-def _anchor_suffixes(blocks: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """One row for each distinct run of a block with a shared anchor.
+def _anchor_suffixes(blocks: DataFrame, shared: DataFrame, length: int, shards: int) -> DataFrame:
+    """One row for each distinct run of a block with a shared anchor, in order of ``suffix`` within partitions.
 
     ``suffix`` starts at the anchor; ``before`` holds the bytes ahead of it, last
-    one first.  The run's passages start ``nearest`` to ``farthest`` bytes ahead of
-    the anchor, in documents with ids from ``low`` to ``high``.
+    one first.  The run's passages start ``nearest`` bytes ahead of the anchor
+    and farther, as far as ``before`` goes, in documents with ids from ``low``
+    to ``high``.  Rows travel packed, one for each block and shard.
     """
-    def rows(left: pa.Table, right: pa.Table) -> pa.Table:
+    def send(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         passages, chosen = _chosen_runs(row, right, length)
         first, place = passages.distinct(chosen)
@@ -198,15 +198,34 @@ def _anchor_suffixes(blocks: DataFrame, shared: DataFrame, length: int) -> DataF
         np.maximum.at(high, place, docs)
         chosen = chosen[first]
         start, stop, anchor = passages.start[chosen], passages.stop[chosen], passages.anchor[chosen]
-        return pa.table({
-            "key": pa.array(passages.key[chosen].view(np.int64)),
-            "suffix": _binaries(passages.data, anchor, stop + length - 1 - anchor),
-            "before": _binaries(passages.data[::-1], len(passages.data) - anchor, anchor - start),
-            "nearest": pa.array((anchor - stop + 1).astype(np.int32)), "farthest": pa.array((anchor - start).astype(np.int32)),
-            "block": pa.array([row["block"]] * len(chosen), pa.int64()), "run": pa.array(np.arange(len(chosen), dtype=np.int32)),
-            "low": pa.array(low), "high": pa.array(high)})
+        shard = (passages.key[chosen] >> np.uint64(64 - shards)).astype(np.int64)
+        run = np.argsort(shard, kind="stable")
+        out = []
+        for part in np.split(run, np.flatnonzero(np.diff(shard[run])) + 1) if len(run) else ():
+            end = stop[part] + length - 1
+            text = _joined(passages.data, start[part], end - start[part])
+            fields = {"after": (end - anchor[part]), "before": anchor[part] - start[part], "nearest": anchor[part] - stop[part] + 1,
+                      "run": part, "low": low[part], "high": high[part]}
+            out.append({"shard": int(shard[part[0]]), "block": row["block"], "n": len(part), "size": len(text), "text": pack_text(text),
+                        **{name: pack(fields[name].astype(dtype)) for name, dtype in _PARTS.items()}})
+        return pa.Table.from_pylist(out, pa.schema([(name, pa.int64()) for name in ("shard", "block", "n", "size")]
+                                                   + [(name, pa.binary()) for name in ("text", *_PARTS)]))
+
+    def open_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                text = unpack_text(row["text"], row["size"])
+                part = {name: unpack(row[name], row["n"], dtype).astype(np.int64) for name, dtype in _PARTS.items()}
+                anchor = np.cumsum(part["before"] + part["after"]) - part["after"]
+                yield pa.RecordBatch.from_arrays([
+                    _binaries(text, anchor, part["after"]), _binaries(text[::-1], len(text) - anchor, part["before"]),
+                    pa.array(part["nearest"].astype(np.int32)), pa.array(np.full(row["n"], row["block"])),
+                    pa.array(part["run"].astype(np.int32)), pa.array(part["low"]), pa.array(part["high"])],
+                    ["suffix", "before", "nearest", "block", "run", "low", "high"])
 
-    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(rows, _SUFFIXES)
+    return (blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, _SENT)
+            .repartition("shard").mapInArrow(open_, _SUFFIXES).sortWithinPartitions("suffix"))
 
 
 class _Runs:
@@ -308,7 +327,8 @@ def _range_minimum(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
     return out
 
 
-_REPEAT = np.dtype([("block", "i8"), ("run", "i4"), ("distance", "i4"), ("earliest", "i8")])
+_FOUND = {"run": np.int32, "distance": np.uint8, "earliest": np.int64}
+_REPEAT = np.dtype([("block", np.int64), *_FOUND.items()])
 
 
 class _Groups:
@@ -352,6 +372,18 @@ class _Groups:
         self.earliest = min(self.earliest, int(members["low"].min()))
 
 
+def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= BATCH:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
 def _induce(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[np.ndarray]:
     """Repeats among the passages of a shard, from its anchor suffixes in suffix order."""
     reach = length - ANCHOR
@@ -366,9 +398,7 @@ def _induce(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Itera
 
     def sorted_suffixes() -> Iterator[np.ndarray]:
         last, last_size = np.zeros((1, length), np.uint8), np.zeros(1, np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _larger(batches):
             column = {name: batch.column(k) for k, name in enumerate(batch.schema.names)}
             out = np.empty(batch.num_rows, suffix)
             out["before"] = padded(column["before"], reach)
@@ -378,8 +408,9 @@ def _induce(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Itera
             common = np.where(differs.any(1), differs.argmax(1), length)
             out["common"] = np.minimum(common, np.minimum(size[1:], size[:-1]))
             last, last_size = text[-1:], size[-1:]
-            for name in ("nearest", "farthest", "run", "block", "low", "high"):
+            for name in ("nearest", "run", "block", "low", "high"):
                 out[name] = np.asarray(column[name])
+            out["farthest"] = np.asarray(pc.binary_length(column["before"]))
             yield out
 
     stream = sorted_suffixes()
@@ -394,7 +425,7 @@ def _induce(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Itera
 
 
 def _find_repeats(suffixes: DataFrame, length: int, limit: int) -> DataFrame:
-    """(block, n, repeats): passages of a block's runs that a document with a smaller id holds too."""
+    """(block, n, run, distance, earliest): passages of a block's runs that a document with a smaller id holds too."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -404,8 +435,7 @@ def _find_repeats(suffixes: DataFrame, length: int, limit: int) -> DataFrame:
             parts = np.split(found, np.flatnonzero(np.diff(found["block"])) + 1)
             return pa.RecordBatch.from_arrays([
                 pa.array([int(p["block"][0]) for p in parts], pa.int64()), pa.array([len(p) for p in parts], pa.int64()),
-                pa.array([_pack(b"".join(np.ascontiguousarray(p[c]).tobytes() for c in ("run", "distance", "earliest"))) for p in parts],
-                         pa.binary())], ["block", "n", "repeats"])
+                *[pa.array([pack(np.ascontiguousarray(p[c])) for p in parts], pa.binary()) for c in _FOUND]], ["block", "n", *_FOUND])
 
         for found in _induce(batches, length, limit):
             if len(found):
@@ -417,8 +447,7 @@ def _find_repeats(suffixes: DataFrame, length: int, limit: int) -> DataFrame:
         if held:
             yield packed()
 
-    by_anchor = suffixes.repartition("key").sortWithinPartitions("suffix").drop("key")
-    return cut_lineage(by_anchor.mapInArrow(find, "block bigint, n bigint, repeats binary"), "repeats")
+    return cut_lineage(suffixes.mapInArrow(find, "block bigint, n bigint, run binary, distance binary, earliest binary"), "repeats")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH,
@@ -435,30 +464,28 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     blocks = _write_blocks(docs, text, doc_id)
     total = blocks.agg(F.sum("bytes")).first()[0] or 0
-    shared = _shared_anchors(blocks, min(31, max(1, (total // RANGE_BYTES).bit_length())), length)
-    repeats = _find_repeats(_anchor_suffixes(blocks, shared, length), length, queue_bytes)
+    ranges = min(31, max(1, (total // RANGE_BYTES).bit_length()))
+    shared = _shared_anchors(blocks, ranges, length)
+    repeats = _find_repeats(_anchor_suffixes(blocks, shared, length, ranges), length, queue_bytes)
     return _apply(blocks, shared, repeats, length)
 
 
 def _apply(blocks: DataFrame, shared: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
     """Remove the found passages from the texts of each block."""
-    facts = (shared.select("block", "range", "n", "shared", F.lit(None).cast("binary").alias("repeats"))
-             .unionByName(repeats.select("block", F.lit(None).cast("bigint").alias("range"), "n", F.lit(None).cast("binary").alias("shared"),
-                                         "repeats")))
+    facts = shared.unionByName(repeats, allowMissingColumns=True)
 
     def remove(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        is_repeat = pc.is_valid(right.column("repeats"))
+        is_repeat = pc.is_valid(right.column("run"))
         passages, chosen = _chosen_runs(row, right.filter(pc.invert(is_repeat)), length)
         _, place = passages.distinct(chosen)
         members = chosen[np.argsort(place, kind="stable")]
         sizes = np.bincount(place)
         offset = np.cumsum(sizes) - sizes
         starts = np.zeros(len(passages.data) + 1, np.int32)
-        for part in right.filter(is_repeat).select(["n", "repeats"]).to_pylist():
+        for part in right.filter(is_repeat).select(["n", *_FOUND]).to_pylist():
             n = part["n"]
-            data = _unpack(part["repeats"], 16 * n)
-            run, distance, earliest = data[: 4 * n].view(np.int32), data[4 * n : 8 * n].view(np.int32), data[8 * n :].view(np.int64)
+            run, distance, earliest = (unpack(part[name], n, dtype) for name, dtype in _FOUND.items())
             each = np.repeat(np.arange(n), sizes[run])
             at = members[np.arange(len(each)) - np.repeat(np.cumsum(sizes[run]) - sizes[run] - offset[run], sizes[run])]
             later = passages.doc_id[at] > earliest[each]
