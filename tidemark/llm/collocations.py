@@ -14,7 +14,9 @@ phrases that reach the threshold are looked up in the texts again.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,9 @@ from tidemark.llm.words import hash_spans, lower_bytes, mix
 from tidemark.session import allow_group_limit, cut_lineage, shared_dir
 
 SHARDS = 3
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 6 << 20
 RANGE_WORDS = 4_000_000  # words of text for each hash range
-LEAST_BITS, MOST_BITS = 16, 30  # log2 of the size of a bit map: at most 128 MB for each length
+LEAST_BITS, MOST_BITS = 16, 28  # log2 of the size of a bit map: at most 32 MB for each length
 NO_LANGUAGE = "und"
 
 _GAP = np.zeros(256, bool)
@@ -182,17 +184,16 @@ def count_phrases(texts: DataFrame, longest: int, threshold: int) -> DataFrame:
     """
     spark = texts.sparkSession
     total = texts.agg(F.sum("n")).first()[0] or 0
-    bits = min(MOST_BITS, max(LEAST_BITS, total.bit_length()))
+    bits = min(MOST_BITS, max(LEAST_BITS, total.bit_length() - 2))
     ranges = min(bits - 3, max(1, (total // RANGE_WORDS).bit_length()))
     totals = spark.createDataFrame([], _COUNTS)
-    scans: list[_Frequent | None] = [None]  # what each scan knows
-    while True:
-        scan = len(scans) - 1
-        now = scans[scan]
-        known = spark.sparkContext.broadcast((scans[scan - SHARDS] or _Frequent(bits, longest) if scan >= SHARDS else None, now))
+    scans = deque([None], SHARDS + 1)  # what the last scans knew
+    for scan in count(0):
+        before = (scans[0] or _Frequent(bits, longest)) if scan >= SHARDS else None
+        known = spark.sparkContext.broadcast((before, scans[-1]))
         done = (scan + 1) // SHARDS
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scan_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for k in range(batch.num_rows):
                     parts = list(_count_block(batch.slice(k, 1).to_pylist()[0], *known.value, longest, ranges))
@@ -201,8 +202,9 @@ def count_phrases(texts: DataFrame, longest: int, threshold: int) -> DataFrame:
         def add(table: pa.Table) -> pa.Table:
             return _add_counts(table, done, threshold, longest, ranges, bits)
 
-        counted = texts.filter(F.col("shard") == scan % SHARDS).drop("shard").mapInArrow(count, _COUNTS)
+        counted = texts.filter(F.col("shard") == scan % SHARDS).drop("shard").mapInArrow(scan_shard, _COUNTS)
         totals = cut_lineage(totals.unionByName(counted).groupBy("range").applyInArrow(add, _COUNTS), "phrase-counts", replaces=totals)
+        known.destroy()
         after = _Frequent(bits, longest)
         slice_ = 1 << (bits - ranges - 3)
         for row in totals.select("range", "sizes", "maps").toLocalIterator():
@@ -211,7 +213,7 @@ def count_phrases(texts: DataFrame, longest: int, threshold: int) -> DataFrame:
                 after.maps[k][row["range"] * slice_ : (row["range"] + 1) * slice_] = unpack(packed, slice_, np.uint8)
         scans.append(after)
         # Frequent phrases only ever increase, so equal numbers mean the same ones.
-        if scan >= SHARDS and all(s and s.sizes == after.sizes for s in scans[-SHARDS - 1 :]):
+        if all(s and s.sizes == after.sizes for s in scans) and len(scans) > SHARDS:
             return _spell(texts, totals, threshold, longest)
 
 

@@ -32,9 +32,9 @@ LENGTH = 50
 ANCHOR = 20
 BLOCK_BYTES = 1 << 22
 STEP = 1 << 19  # bytes whose passages are looked at together
-RANGE_BYTES = 1 << 25  # bytes of text for each hash range of anchors
-QUEUE_BYTES = 1 << 26  # suffixes that a queue holds in memory
-BATCH = 1 << 18
+RANGE_BYTES = 1 << 24  # bytes of text for each hash range of anchors
+QUEUE_BYTES = 1 << 25  # suffixes that a queue holds in memory
+BATCH = 1 << 17
 
 _PLACE = np.uint64(STEP * 2 - 1)
 
@@ -225,7 +225,7 @@ def _anchor_suffixes(blocks: DataFrame, shared: DataFrame, length: int, shards:
                     ["suffix", "before", "nearest", "block", "run", "low", "high"])
 
     return (blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, _SENT)
-            .repartition("shard").mapInArrow(open_, _SUFFIXES).sortWithinPartitions("suffix"))
+            .repartition(1 << shards, "shard").mapInArrow(open_, _SUFFIXES).sortWithinPartitions("suffix"))
 
 
 class _Runs:
@@ -252,12 +252,13 @@ class _Runs:
             self.held, self.size = [], 0
         return place
 
-    def get(self, place: int) -> np.ndarray:
+    def get(self, place: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """A kept array, or a part of it."""
         if place >= len(self.stored):
-            return self.held[place - len(self.stored)]
+            return self.held[place - len(self.stored)][first:last]
         at, n, dtype = self.stored[place]
-        self.file.seek(at)
-        return np.frombuffer(self.file.read(n * dtype.itemsize), dtype)
+        self.file.seek(at + first * dtype.itemsize)
+        return np.frombuffer(self.file.read(((n if last is None else last) - first) * dtype.itemsize), dtype)
 
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.get(k) for k in range(len(self.stored) + len(self.held)))
@@ -304,7 +305,7 @@ class _SuffixQueue:
         held, size = [], 0
         for places in self.places:
             for place, a, b in places:
-                held.append(self.runs.get(place)[a:b])
+                held.append(self.runs.get(place, a, b))
                 size += b - a
                 if size >= BATCH:
                     yield np.concatenate(held)
