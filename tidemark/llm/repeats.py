@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.packing import pack, pack_sorted, pack_text, unpack, unpack_sorted, unpack_text
-from tidemark.llm.words import hash_spans
+from tidemark.llm.words import hash_spans, mix
 from tidemark.session import cut_lineage
 
 LENGTH = 50
@@ -103,7 +103,8 @@ class _Passages:
         turn = np.flatnonzero(edge)
         start, stop = turn[:-1], turn[1:]
         start, stop = start[free[start]], stop[free[start]]
-        return start + at, stop + at, anchor[start] + at, grams[anchor[start]]
+        # Anchors have low hashes; mixed again, they spread evenly over ranges and shards.
+        return start + at, stop + at, anchor[start] + at, mix(grams[anchor[start]])
 
     def distinct(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first of each set of equal runs among the chosen ones, and each chosen run's place among these."""
