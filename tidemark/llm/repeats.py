@@ -5,12 +5,11 @@ string inside it whose hash is least.  Equal passages have equal anchors at equa
 places, so all passages with one anchor meet in one shard, and anchors that only
 one document holds are set aside before any text is sent.
 
-A shard sorts the suffixes that start at anchors; Spark's sorter does this, on
-disk where need be.  All other suffixes follow by induction, one byte to the left
-at a time: a queue takes each suffix with the byte before it, its common prefix
-with the one ahead of it and what is known of its documents, and gives them back
-in suffix order.  Queues and groups of equal passages go to disk when they grow, so
-a shard may be far larger than memory.
+A shard sorts its suffixes by induction, from the ends of the texts around anchors
+one byte to the left at a time: a queue takes each suffix with the byte before it,
+its common prefix with the one ahead of it and what is known of its documents, and
+gives the longer suffixes back in order.  Queues and groups of equal passages go to
+disk when they grow, so a shard may be far larger than memory.
 """
 
 from __future__ import annotations
@@ -171,23 +170,16 @@ def _joined(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return data[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
-def _binaries(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(_joined(data, start, size))])
-
-
 _PARTS = {"after": np.uint8, "before": np.uint8, "nearest": np.uint8, "run": np.int32, "low": np.int64, "high": np.int64}
 _SENT = "shard bigint, block bigint, n bigint, size bigint, text binary, " + ", ".join(f"{name} binary" for name in _PARTS)
-_SUFFIXES = "suffix binary, before binary, nearest int, block bigint, run int, low bigint, high bigint"
 
 
-def _anchor_suffixes(blocks: DataFrame, shared: DataFrame, length: int, shards: int) -> DataFrame:
-    """One row for each distinct run of a block with a shared anchor, in order of ``suffix`` within partitions.
+def _anchor_runs(blocks: DataFrame, shared: DataFrame, length: int, shards: int) -> DataFrame:
+    """The distinct runs of each block with a shared anchor, packed in one row for each block and shard.
 
-    ``suffix`` starts at the anchor; ``before`` holds the bytes ahead of it, last
-    one first.  The run's passages start ``nearest`` bytes ahead of the anchor
-    and farther, as far as ``before`` goes, in documents with ids from ``low``
-    to ``high``.  Rows travel packed, one for each block and shard.
+    A run's text has ``before`` bytes ahead of the anchor and ``after`` from there
+    on.  Its passages start ``nearest`` to ``before`` bytes ahead of the anchor, in
+    documents with ids from ``low`` to ``high``.
     """
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
@@ -212,21 +204,7 @@ def _anchor_suffixes(blocks: DataFrame, shared: DataFrame, length: int, shards:
         return pa.Table.from_pylist(out, pa.schema([(name, pa.int64()) for name in ("shard", "block", "n", "size")]
                                                    + [(name, pa.binary()) for name in ("text", *_PARTS)]))
 
-    def open_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = batch.slice(k, 1).to_pylist()[0]
-                text = unpack_text(row["text"], row["size"])
-                part = {name: unpack(row[name], row["n"], dtype).astype(np.int64) for name, dtype in _PARTS.items()}
-                anchor = np.cumsum(part["before"] + part["after"]) - part["after"]
-                yield pa.RecordBatch.from_arrays([
-                    _binaries(text, anchor, part["after"]), _binaries(text[::-1], len(text) - anchor, part["before"]),
-                    pa.array(part["nearest"].astype(np.int32)), pa.array(np.full(row["n"], row["block"])),
-                    pa.array(part["run"].astype(np.int32)), pa.array(part["low"]), pa.array(part["high"])],
-                    ["suffix", "before", "nearest", "block", "run", "low", "high"])
-
-    return (blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, _SENT)
-            .repartition(1 << shards, "shard").mapInArrow(open_, _SUFFIXES).sortWithinPartitions("suffix"))
+    return (blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, _SENT).repartition(1 << shards, "shard"))
 
 
 class _Runs:
@@ -269,16 +247,18 @@ class _SuffixQueue:
     """Takes suffixes in order with the byte before each, and gives the longer suffixes back in order.
 
     Suffixes with equal first bytes keep their order of arrival, so one list for
-    each byte is a priority queue.  ``common`` is each suffix's common prefix with
-    the one ahead of it: one more than the least since that byte's last suffix.
+    each byte is a priority queue; texts that don't reach this far come first.
+    ``common`` is each suffix's common prefix with the one ahead of it: one more
+    than the least since that byte's last suffix.
     """
 
     def __init__(self, limit: int) -> None:
         self.runs = _Runs(limit)
-        self.places: list[list[tuple[int, int, int]]] = [[] for _ in range(256)]
-        self.least = np.full(256, -1, np.int16)  # over all suffixes since each byte's last one; -1: none yet
+        self.places: list[list[tuple[int, int, int]]] = [[] for _ in range(257)]
+        self.least = np.full(257, -1, np.int16)  # over all suffixes since each byte's last one; -1: none yet
 
     def push(self, suffixes: np.ndarray, byte: np.ndarray, goes_on: np.ndarray) -> None:
+        """Add the suffixes that go on; ``byte`` is one more than the byte before each, or 0 where its text hasn't begun."""
         common = suffixes["common"].astype(np.int16)
         picked = np.flatnonzero(goes_on)
         order = picked[np.argsort(byte[picked], kind="stable")]
@@ -290,7 +270,7 @@ class _SuffixQueue:
         behind[first] = 0
         least = _range_minimum(common, behind, order)
         least[first] = np.minimum(least[first], self.least[bytes_[first]])
-        longer["common"] = least + 1
+        longer["common"] = np.where(bytes_ > 0, least + 1, 0)
         whole = int(common.min())
         last = np.concatenate([first[1:] - 1, [len(order) - 1]])[: len(first)]
         self.least = np.minimum(self.least, whole)
@@ -341,7 +321,7 @@ class _Groups:
         self.open, self.earliest = _Runs(limit), np.iinfo(np.int64).max
 
     def _repeats(self, members: np.ndarray, earliest: np.ndarray | int) -> np.ndarray:
-        is_passage = (members["nearest"] <= self.distance) & (members["farthest"] >= self.distance)
+        is_passage = (members["nearest"] <= self.distance) & (members["before"] >= self.distance)
         at = np.flatnonzero(is_passage & (earliest < members["high"]))
         out = np.empty(len(at), _REPEAT)
         for name in ("block", "run"):
@@ -374,59 +354,44 @@ class _Groups:
         self.earliest = min(self.earliest, int(members["low"].min()))
 
 
-def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= BATCH:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if size:
-        yield pa.concat_batches(held)
-
-
-def _induce(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[np.ndarray]:
-    """Repeats among the passages of a shard, from its anchor suffixes in suffix order."""
+def _induce(runs: Iterator[np.ndarray], length: int, limit: int) -> Iterator[np.ndarray]:
+    """Repeats among the passages of a shard."""
     reach = length - ANCHOR
-    suffix = np.dtype([("before", "u1", (reach,)), ("nearest", "u1"), ("farthest", "u1"), ("common", "u1"), ("run", "i4"),
-                       ("block", "i8"), ("low", "i8"), ("high", "i8")])
-
-    def padded(column: pa.Array, width: int) -> np.ndarray:
-        size = np.asarray(pc.binary_length(column)).astype(np.int64)
-        out = np.zeros((len(column), width), np.uint8)
-        out[np.arange(width) < size[:, None]] = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-        return out
-
-    def sorted_suffixes() -> Iterator[np.ndarray]:
-        last, last_size = np.zeros((1, length), np.uint8), np.zeros(1, np.int64)
-        for batch in _larger(batches):
-            column = {name: batch.column(k) for k, name in enumerate(batch.schema.names)}
-            out = np.empty(batch.num_rows, suffix)
-            out["before"] = padded(column["before"], reach)
-            text = np.vstack([last, padded(column["suffix"], length)])
-            size = np.concatenate([last_size, np.asarray(pc.binary_length(column["suffix"]))])
-            differs = text[1:] != text[:-1]
-            common = np.where(differs.any(1), differs.argmax(1), length)
-            out["common"] = np.minimum(common, np.minimum(size[1:], size[:-1]))
-            last, last_size = text[-1:], size[-1:]
-            for name in ("nearest", "run", "block", "low", "high"):
-                out[name] = np.asarray(column[name])
-            out["farthest"] = np.asarray(pc.binary_length(column["before"]))
-            yield out
-
-    stream = sorted_suffixes()
-    for distance in range(reach + 1):
+    stream = runs
+    for step in range(length + reach + 1):
+        distance = step - length  # from the anchor to the left
         groups, queue = _Groups(distance, length, limit), _SuffixQueue(limit)
         for suffixes in stream:
-            yield from groups.add(suffixes)
+            if distance >= 0:
+                yield from groups.add(suffixes)
             if distance < reach:
-                queue.push(suffixes, suffixes["before"][:, distance], suffixes["farthest"] > distance)
+                byte = suffixes["text"][:, step].astype(np.uint16) + 1
+                if distance < 0:
+                    byte[suffixes["after"] < length - step] = 0
+                queue.push(suffixes, byte, suffixes["before"] > distance if distance >= 0 else np.ones(len(suffixes), bool))
         yield from groups.close()
         stream = queue
 
 
-def _find_repeats(suffixes: DataFrame, length: int, limit: int) -> DataFrame:
+def _open_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    """Packed runs as empty suffixes, with their texts from the last byte to the first."""
+    width = 2 * length - ANCHOR
+    suffix = np.dtype([("text", "u1", (width,)), ("common", "u1"), ("block", np.int64), *_PARTS.items()])
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
+            out = np.zeros(row["n"], suffix)
+            out["block"] = row["block"]
+            for name, dtype in _PARTS.items():
+                out[name] = unpack(row[name], row["n"], dtype)
+            column = np.arange(width)
+            is_text = (column >= length - out["after"][:, None].astype(int)) & (column < length + out["before"][:, None].astype(int))
+            # Both the bytes and the runs are turned round here, so that they meet in the same order.
+            out["text"][::-1][is_text[::-1]] = unpack_text(row["text"], row["size"])[::-1]
+            yield out
+
+
+def _find_repeats(runs: DataFrame, length: int, limit: int) -> DataFrame:
     """(block, n, run, distance, earliest): passages of a block's runs that a document with a smaller id holds too."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -439,7 +404,7 @@ def _find_repeats(suffixes: DataFrame, length: int, limit: int) -> DataFrame:
                 pa.array([int(p["block"][0]) for p in parts], pa.int64()), pa.array([len(p) for p in parts], pa.int64()),
                 *[pa.array([pack(np.ascontiguousarray(p[c])) for p in parts], pa.binary()) for c in _FOUND]], ["block", "n", *_FOUND])
 
-        for found in _induce(batches, length, limit):
+        for found in _induce(_open_runs(batches, length), length, limit):
             if len(found):
                 held.append(found)
                 size += len(found)
@@ -449,7 +414,7 @@ def _find_repeats(suffixes: DataFrame, length: int, limit: int) -> DataFrame:
         if held:
             yield packed()
 
-    return cut_lineage(suffixes.mapInArrow(find, "block bigint, n bigint, run binary, distance binary, earliest binary"), "repeats")
+    return cut_lineage(runs.mapInArrow(find, "block bigint, n bigint, run binary, distance binary, earliest binary"), "repeats")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH,
@@ -468,7 +433,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     total = blocks.agg(F.sum("bytes")).first()[0] or 0
     ranges = min(31, max(1, (total // RANGE_BYTES).bit_length()))
     shared = _shared_anchors(blocks, ranges, length)
-    repeats = _find_repeats(_anchor_suffixes(blocks, shared, length, ranges), length, queue_bytes)
+    repeats = _find_repeats(_anchor_runs(blocks, shared, length, ranges), length, queue_bytes)
     return _apply(blocks, shared, repeats, length)
 
 
@@ -502,11 +467,11 @@ def _apply(blocks: DataFrame, shared: DataFrame, repeats: DataFrame, length: int
         rises[inner] = gone[inner]
         count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[np.concatenate([[0], ends])])
         removed = count(gone)
-        kept = np.cumsum(passages.sizes - removed)
-        left_over = passages.data[~gone]
+        offsets = np.concatenate([[0], np.cumsum(passages.sizes - removed)]).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(passages.data[~gone])])
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": pa.array(passages.sizes),
                          "n_removed": pa.array(removed.astype(np.int64)), "n_spans": pa.array(count(rises).astype(np.int64)),
-                         "kept": _binaries(left_over, np.concatenate([[0], kept[:-1]]), np.diff(np.concatenate([[0], kept])))})
+                         "kept": kept})
 
     return (blocks.groupBy("block").cogroup(facts.groupBy("block"))
             .applyInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
