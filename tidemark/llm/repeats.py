@@ -6,10 +6,10 @@ places, so all passages with one anchor meet in one shard, and anchors that only
 one document holds are set aside before any text is sent.
 
 A shard sorts its suffixes by induction, from the ends of the texts around anchors
-one byte to the left at a time: a queue takes each suffix with the byte before it,
-its common prefix with the one ahead of it and what is known of its documents, and
-gives the longer suffixes back in order.  Queues and groups of equal passages go to
-disk when they grow, so a shard may be far larger than memory.
+one byte to the left at a time: a queue takes each suffix with the byte before it
+and its common prefix with the one ahead of it, and gives the longer suffixes back
+in order.  Texts, queues and groups of equal passages go to disk when they grow, so a
+shard may be far larger than memory.
 """
 
 from __future__ import annotations
@@ -257,11 +257,14 @@ class _SuffixQueue:
         self.places: list[list[tuple[int, int, int]]] = [[] for _ in range(257)]
         self.least = np.full(257, -1, np.int16)  # over all suffixes since each byte's last one; -1: none yet
 
-    def push(self, suffixes: np.ndarray, byte: np.ndarray, goes_on: np.ndarray) -> None:
-        """Add the suffixes that go on; ``byte`` is one more than the byte before each, or 0 where its text hasn't begun."""
+    def push(self, suffixes: np.ndarray, byte: np.ndarray, goes_on: np.ndarray | None) -> None:
+        """Add the suffixes that go on (all by default); ``byte`` is one more than the byte before each, or 0 where its text hasn't begun."""
         common = suffixes["common"].astype(np.int16)
-        picked = np.flatnonzero(goes_on)
-        order = picked[np.argsort(byte[picked], kind="stable")]
+        if goes_on is None:
+            order = np.argsort(byte, kind="stable")
+        else:
+            picked = np.flatnonzero(goes_on)
+            order = picked[np.argsort(byte[picked], kind="stable")]
         longer = suffixes[order]
         bytes_ = byte[order]
         first = np.flatnonzero(np.concatenate([[True], bytes_[1:] != bytes_[:-1]])[: len(order)])
@@ -311,76 +314,108 @@ def _range_minimum(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
 
 _FOUND = {"run": np.int32, "distance": np.uint8, "earliest": np.int64}
 _REPEAT = np.dtype([("block", np.int64), *_FOUND.items()])
+_SUFFIX = np.dtype([("row", np.int32), ("common", np.uint8)])
+
+
+class _Shard:
+    """The runs of a shard by column, and their texts by place, from the last byte to the first."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], length: int, limit: int) -> None:
+        rows = _Runs(limit)
+        for part in _open_runs(batches, length):
+            rows.add(part)
+        size = sum(len(part) for part in rows)
+        width = 2 * length - ANCHOR
+        if size * width > limit:
+            self.text = np.memmap(tempfile.TemporaryFile(), np.uint8, "w+", shape=(width, size)) if size else None
+        else:
+            self.text = np.empty((width, size), np.uint8)
+        self.column = {name: np.empty(size, dtype) for name, dtype in (("block", np.int64), *_PARTS.items())}
+        at = 0
+        for part in rows:
+            self.text[:, at : at + len(part)] = part["text"].T
+            for name, values in self.column.items():
+                values[at : at + len(part)] = part[name]
+            at += len(part)
+
+    def suffixes(self) -> Iterator[np.ndarray]:
+        """An empty suffix at the end of each text."""
+        size = len(self.column["run"])
+        for at in range(0, size, BATCH):
+            out = np.zeros(min(BATCH, size - at), _SUFFIX)
+            out["row"] = np.arange(at, at + len(out))
+            yield out
 
 
 class _Groups:
     """Groups of equal passages in a stream of suffixes, and what follows for their documents."""
 
-    def __init__(self, distance: int, length: int, limit: int) -> None:
-        self.distance, self.length, self.limit = distance, length, limit
+    def __init__(self, shard: _Shard, distance: int, length: int, limit: int) -> None:
+        self.column, self.distance, self.length, self.limit = shard.column, distance, length, limit
         self.open, self.earliest = _Runs(limit), np.iinfo(np.int64).max
 
-    def _repeats(self, members: np.ndarray, earliest: np.ndarray | int) -> np.ndarray:
-        is_passage = (members["nearest"] <= self.distance) & (members["before"] >= self.distance)
-        at = np.flatnonzero(is_passage & (earliest < members["high"]))
-        out = np.empty(len(at), _REPEAT)
+    def _repeats(self, rows: np.ndarray, earliest: np.ndarray | int) -> np.ndarray:
+        at = np.flatnonzero(earliest < self.column["high"][rows])
+        rows = rows[at]
+        is_passage = (self.column["nearest"][rows] <= self.distance) & (self.column["before"][rows] >= self.distance)
+        out = np.empty(int(is_passage.sum()), _REPEAT)
         for name in ("block", "run"):
-            out[name] = members[name][at]
+            out[name] = self.column[name][rows[is_passage]]
         out["distance"] = self.distance
-        out["earliest"] = earliest[at] if isinstance(earliest, np.ndarray) else earliest
+        out["earliest"] = earliest[at[is_passage]] if isinstance(earliest, np.ndarray) else earliest
         return out
 
     def close(self) -> Iterator[np.ndarray]:
-        for members in self.open:
-            yield self._repeats(members, self.earliest)
+        for rows in self.open:
+            yield self._repeats(rows, self.earliest)
         self.open, self.earliest = _Runs(self.limit), np.iinfo(np.int64).max
 
     def add(self, suffixes: np.ndarray) -> Iterator[np.ndarray]:
+        rows = np.ascontiguousarray(suffixes["row"])
         starts = np.flatnonzero(suffixes["common"] < self.length)
-        cut = starts[0] if len(starts) else len(suffixes)
+        cut = starts[0] if len(starts) else len(rows)
         if cut:
-            self._keep(suffixes[:cut])
+            self._keep(rows[:cut])
         if len(starts):
             yield from self.close()
-            whole = suffixes[cut : starts[-1]]
+            whole = rows[cut : starts[-1]]
             if len(whole):
-                sizes = np.diff(starts)
-                earliest = np.minimum.reduceat(whole["low"], starts[:-1] - cut)
-                yield self._repeats(whole, np.repeat(earliest, sizes))
-            self._keep(suffixes[starts[-1] :])
+                earliest = np.minimum.reduceat(self.column["low"][whole], starts[:-1] - cut)
+                yield self._repeats(whole, np.repeat(earliest, np.diff(starts)))
+            self._keep(rows[starts[-1] :])
 
-    def _keep(self, members: np.ndarray) -> None:
-        self.open.add(members)
-        self.earliest = min(self.earliest, int(members["low"].min()))
+    def _keep(self, rows: np.ndarray) -> None:
+        self.open.add(rows)
+        self.earliest = min(self.earliest, int(self.column["low"][rows].min()))
 
 
-def _induce(runs: Iterator[np.ndarray], length: int, limit: int) -> Iterator[np.ndarray]:
+def _induce(shard: _Shard, length: int, limit: int) -> Iterator[np.ndarray]:
     """Repeats among the passages of a shard."""
-    reach = length - ANCHOR
-    stream = runs
-    for step in range(length + reach + 1):
+    stream = shard.suffixes()
+    for step in range(2 * length - ANCHOR + 1):
         distance = step - length  # from the anchor to the left
-        groups, queue = _Groups(distance, length, limit), _SuffixQueue(limit)
+        groups, queue = _Groups(shard, distance, length, limit), _SuffixQueue(limit)
         for suffixes in stream:
             if distance >= 0:
                 yield from groups.add(suffixes)
-            if distance < reach:
-                byte = suffixes["text"][:, step].astype(np.uint16) + 1
+            if distance < length - ANCHOR:
+                rows = suffixes["row"]
+                byte = shard.text[step][rows].astype(np.uint16) + 1
                 if distance < 0:
-                    byte[suffixes["after"] < length - step] = 0
-                queue.push(suffixes, byte, suffixes["before"] > distance if distance >= 0 else np.ones(len(suffixes), bool))
+                    byte[shard.column["after"][rows] < -distance] = 0
+                queue.push(suffixes, byte, None if distance < 0 else shard.column["before"][rows] > distance)
         yield from groups.close()
         stream = queue
 
 
 def _open_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
-    """Packed runs as empty suffixes, with their texts from the last byte to the first."""
+    """The packed runs of each block, with their texts from the last byte to the first."""
     width = 2 * length - ANCHOR
-    suffix = np.dtype([("text", "u1", (width,)), ("common", "u1"), ("block", np.int64), *_PARTS.items()])
+    run = np.dtype([("text", "u1", (width,)), ("block", np.int64), *_PARTS.items()])
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            out = np.zeros(row["n"], suffix)
+            out = np.zeros(row["n"], run)
             out["block"] = row["block"]
             for name, dtype in _PARTS.items():
                 out[name] = unpack(row[name], row["n"], dtype)
@@ -404,7 +439,7 @@ def _find_repeats(runs: DataFrame, length: int, limit: int) -> DataFrame:
                 pa.array([int(p["block"][0]) for p in parts], pa.int64()), pa.array([len(p) for p in parts], pa.int64()),
                 *[pa.array([pack(np.ascontiguousarray(p[c])) for p in parts], pa.binary()) for c in _FOUND]], ["block", "n", *_FOUND])
 
-        for found in _induce(_open_runs(batches, length), length, limit):
+        for found in _induce(_Shard(batches, length, limit), length, limit):
             if len(found):
                 held.append(found)
                 size += len(found)
