@@ -6,9 +6,10 @@ classes that agree in a band of minima may be similar.  Each candidate pair is
 checked on its signatures and then on the full sets.
 
 A band that thousands of classes share would give millions of pairs.  So pairs
-with the band's first class come first, and only classes that are still in
-different components afterwards are compared with each other.  No link between
-components is lost that way, and few pairs are ever made.
+with one class at the centre of each band come first.  Classes that still share a band with
+another component afterwards meet on their rarest shingles: two similar sets
+always share one of those, while a passage that many documents hold joins none.
+No link between components is lost that way, and few pairs are ever made.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.llm.words import mix, shingle_hashes, word_hashes
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, drop_written
 
 SHINGLE = 5
 BANDS = 32
@@ -74,8 +75,7 @@ def _shingle_documents(docs: DataFrame, text: str, doc_id: str, width: int) -> D
 
 def _texts_of(docs: DataFrame, rows: DataFrame, classes: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(class, text) with one text for each class in ``classes``."""
-    one = (rows.join(classes, "class", "left_semi").groupBy("class")
-           .agg(F.min(F.struct("doc_id", "text_hash")).alias("m"))
+    one = (rows.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash")).alias("m")).join(classes, "class", "left_semi")
            .select("class", F.col("m.doc_id").alias("id"), F.col("m.text_hash").alias("hash")))
     one = cut_lineage(one, "class-texts")
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -120,7 +120,7 @@ def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: fl
         return rows.select("a", "b", f"{value}_a", f"{value}_b")
 
     likely = cut_lineage(attach(pairs, signed, "signature").mapInArrow(estimate, "a bigint, b bigint"), "likely-pairs")
-    return attach(likely, sets, "shingles").mapInArrow(compare, "a bigint, b bigint")
+    return cut_lineage(attach(likely, sets, "shingles").mapInArrow(compare, "a bigint, b bigint"), "found-links", replaces=likely)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = lambda e: tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     before = state(edges)
     while True:
-        edges = cut_lineage(star(star(edges, True), False), "links")
+        edges = cut_lineage(star(star(edges, True), False), "links", replaces=edges)
         now = state(edges)
         if now == before:
             break
@@ -161,27 +161,66 @@ def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
 
 
+def _rare_pairs(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of classes in different components that may reach the threshold, from (class, component).
+
+    Shingles are ordered by the number of classes that hold them.  Of two sets
+    that reach the threshold, each holds a common shingle among the first of its
+    own, as many as it could lack and one more (prefix filter).
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                found = np.frombuffer(batch.column(2)[k].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch.column(j)[k].as_py())) for j in (0, 1)]
+                                                 + [pa.array(found), pa.array(np.full(len(found), len(found)))],
+                                                 ["class", "component", "shingle", "size"])
+
+    held = cut_lineage(placed.join(sets, "class").select("class", "component", "shingles")
+                       .mapInArrow(spread, "class bigint, component bigint, shingle bigint, size bigint"), "open-shingles")
+    holders = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+               .filter("n > 1"))
+    common = held.join(holders, "shingle")
+    # Shingles of one class alone come first and join nothing, so they only take up places.
+    order = Window.partitionBy("class").orderBy("n", "shingle")
+    size, least = F.col("size"), threshold / (1 + threshold)
+    rare = (common.withColumns({"place": F.row_number().over(order), "shared": F.count("*").over(Window.partitionBy("class"))})
+            .withColumn("place", F.col("place") + size - F.col("shared"))
+            .filter((F.col("place") <= size - F.ceil(size * threshold - 1e-9) + 1) & (F.col("x") < F.col("y")))
+            .select("shingle", "class", "component", "size", "place"))
+    rare = cut_lineage(rare, "rare-shingles", replaces=held)
+    # The smaller set of a pair has to share more of its own, so fewer of its shingles need a look.
+    smaller = rare.filter(F.col("place") <= size - F.ceil(2 * least * size - 1e-9) + 1)
+    larger = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("class", "component", "size", "place")])
+    near = ((F.col("component") != F.col("component_b")) & (size <= F.col("size_b")) & (size >= threshold * F.col("size_b") - 1e-9)
+            # From their first common shingle on, both sets must have enough left.
+            & (1 + F.least(size - F.col("place"), F.col("size_b") - F.col("place_b")) >= least * (size + F.col("size_b")) - 1e-9))
+    return (smaller.join(larger, "shingle").filter(near)
+            .select(F.least("class", "class_b").alias("a"), F.greatest("class", "class_b").alias("b")).distinct())
+
+
 def _link_classes(signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Components of the classes under all links that share a band."""
-    members = cut_lineage(signed.select("class", F.explode("bands").alias("band")), "bands")
-    first = members.groupBy("band").agg(F.min("class").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    stars = cut_lineage(members.join(first, "band").filter("class <> first")
-                        .groupBy(F.col("class").alias("b"), F.col("first").alias("a")).agg(F.count("*").alias("shared")), "stars")
-    # The first class that shares the most bands is the likeliest link, and one link per class joins most groups.
+    bands = signed.select("class", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = cut_lineage(bands.join(shared, "band"), "bands")
+    # The text that others were copied from shares more bands with them than they share with each other.
+    weight = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    centre = members.join(weight, "class").groupBy("band").agg(F.max(F.struct("weight", "class")).alias("m")).select("band", F.col("m.class").alias("a"))
+    stars = cut_lineage(members.join(centre, "band").filter("class <> a").groupBy(F.col("class").alias("b"), "a")
+                        .agg(F.count("*").alias("shared")), "stars")
+    # The centre that shares the most bands is the likeliest link, and one link per class joins most groups.
     best = stars.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
-    links = cut_lineage(_similar(best, signed, sets, threshold), "found-links")
+    links = _similar(best, signed, sets, threshold)
     parts = connected_components(links)
-    links = links.unionByName(cut_lineage(_similar(_apart(stars.select("a", "b"), parts), signed, sets, threshold), "found-links"))
+    links = links.unionByName(_similar(_apart(stars.select("a", "b"), parts), signed, sets, threshold))
+    drop_written(stars)
     parts = connected_components(links)
     placed = members.join(parts, F.col("class") == F.col("node"), "left").select(
         "band", "class", F.coalesce("component", "class").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("band")
-    placed = cut_lineage(placed.join(mixed, "band", "left_semi"), "open-bands")
-    other = placed.select("band", F.col("class").alias("b"), F.col("component").alias("in_b"))
-    rest = (placed.join(other, "band").filter("component < in_b").select(F.col("class").alias("a"), "b").distinct()
-            .join(stars.select("a", "b"), ["a", "b"], "left_anti")
-            .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-    return connected_components(links.unionByName(_similar(rest, signed, sets, threshold)))
+    open_ = cut_lineage(placed.join(mixed, "band", "left_semi").select("class", "component").distinct(), "open-classes", replaces=members)
+    return connected_components(links.unionByName(_similar(_rare_pairs(open_, sets, threshold), signed, sets, threshold)))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = 0.75,
