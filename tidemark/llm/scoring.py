@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidemark.llm.words import mix, word_hashes
 from tidemark.session import cut_lineage
 
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 RANGE_WORDS = 1_000_000  # corpus words for each hash range
 END = mix(np.array([0x5EED], np.uint64))[0]  # the token behind the last word, which also stands before the first
 BINS = 8  # per doubling of a probability, when counts are summed for learning the mixture
@@ -72,6 +72,13 @@ def _write_blocks(docs: DataFrame, text: str, doc_id: str, train: Column) -> Dat
     return cut_lineage(rows.mapInArrow(scan, _BLOCK), "word-blocks")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time: a row holds millions of words."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 class _Block:
     """A block's words, and its distinct words and word pairs as sorted keys."""
 
@@ -85,6 +92,7 @@ class _Block:
         pair_of, pairs = pd.factorize(before * np.uint64(len(vocabulary)) + codes)
         first, second = np.divmod(pairs, np.uint64(len(vocabulary)))
         pair_keys = mix(mix(vocabulary[first]) + vocabulary[second])
+        del pairs, first, second
         keys = np.concatenate([vocabulary & ~np.uint64(1), pair_keys | np.uint64(1)])  # the last bit tells pairs from words
         order = np.argsort(keys)
         place = np.empty(len(order), np.int64)
@@ -104,16 +112,15 @@ def _count_ranges(blocks: DataFrame, ranges: int) -> DataFrame:
     schema = pa.schema([("range", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row)
-                cuts = [0, *np.searchsorted(block.keys, edges).tolist(), len(block.keys)]
-                counts = block.counts()
-                parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([k for k, _, _ in parts], pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()),
-                    pa.array([block.keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                    pa.array([_pack(counts[a:b]) for _, a, b in parts], pa.binary())], schema=schema)
+        for row in _rows(batches):
+            block = _Block(row)
+            cuts = [0, *np.searchsorted(block.keys, edges).tolist(), len(block.keys)]
+            counts = block.counts()
+            parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([k for k, _, _ in parts], pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()),
+                pa.array([block.keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                pa.array([_pack(counts[a:b]) for _, a, b in parts], pa.binary())], schema=schema)
 
     def add(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
@@ -201,16 +208,15 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
 
     def hold_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bin_ = lambda part, whole: np.where(part > 0, np.rint(-BINS * np.log2(np.maximum(part, 1) / np.maximum(whole, 1))), -1)
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, context, pair = _counts_of(row)
-                learn = np.repeat(np.asarray(row["train"], bool), row["sizes"])
-                word, context, pair = word[learn] - 1, context[learn] - 1, pair[learn] - 1
-                # One number holds a cell: bucket, pair bin and word bin, the bins from 0.
-                cell = (frequency_bucket(context) << 24) + ((bin_(pair, context) + 1).astype(np.int64) << 12)
-                at, cells = pd.factorize(cell + (bin_(word, n_train - 1) + 1).astype(np.int64))
-                parts = (cells >> 24, (cells >> 12 & 4095) - 1, (cells & 4095) - 1, np.bincount(at, minlength=len(cells)))
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in parts], ["bucket", "pair", "word", "n"])
+        for row in _rows(batches):
+            word, context, pair = _counts_of(row)
+            learn = np.repeat(np.asarray(row["train"], bool), row["sizes"])
+            word, context, pair = word[learn] - 1, context[learn] - 1, pair[learn] - 1
+            # One number holds a cell: bucket, pair bin and word bin, the bins from 0.
+            cell = (frequency_bucket(context) << 24) + ((bin_(pair, context) + 1).astype(np.int64) << 12)
+            at, cells = pd.factorize(cell + (bin_(word, n_train - 1) + 1).astype(np.int64))
+            parts = (cells >> 24, (cells >> 12 & 4095) - 1, (cells & 4095) - 1, np.bincount(at, minlength=len(cells)))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in parts], ["bucket", "pair", "word", "n"])
 
     # Bins bound the number of cells, whatever the size of the corpus.
     cells = (rows.mapInArrow(hold_out, "bucket bigint, pair bigint, word bigint, n bigint")
@@ -218,19 +224,18 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
     mixture = learn_mixture(np.array([tuple(r) for r in cells], np.int64).reshape(-1, 4), uniform)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, context, pair = _counts_of(row)
-                weight = mixture[frequency_bucket(context)]
-                p = (weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(n_train, 1)
-                     + weight[:, 2] * uniform)
-                starts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(np.int64)
-                total = lambda x: np.add.reduceat(x, starts)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["train"], pa.bool_()), pa.array(row["sizes"], pa.int64()),
-                    pa.array(total((word > 0).astype(np.int64))), pa.array([n_train] * len(starts), pa.int64()),
-                    pa.array(total(np.log10((word + 1) / (n_train + known + 1)))), pa.array(total(np.log10(p)))],
-                    ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            word, context, pair = _counts_of(row)
+            weight = mixture[frequency_bucket(context)]
+            p = (weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(n_train, 1)
+                 + weight[:, 2] * uniform)
+            starts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(np.int64)
+            total = lambda x: np.add.reduceat(x, starts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["doc_ids"], pa.int64()), pa.array(row["train"], pa.bool_()), pa.array(row["sizes"], pa.int64()),
+                pa.array(total((word > 0).astype(np.int64))), pa.array([n_train] * len(starts), pa.int64()),
+                pa.array(total(np.log10((word + 1) / (n_train + known + 1)))), pa.array(total(np.log10(p)))],
+                ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return rows.mapInArrow(score, "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                                   "base_score double, score double")
