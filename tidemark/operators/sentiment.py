@@ -146,5 +146,8 @@ def score_sentiment(df: DataFrame, text_col: str = "headline", out_col: str = "s
     shifted = F.when(t > 0, t + e).when(t < 0, t - e).otherwise(0.0)
     compound = F.least(F.greatest(shifted / F.sqrt(shifted * shifted + NORMALISER), F.lit(-1.0)),
                        F.lit(1.0))
-    out = scored.withColumn(out_col, F.when(text.isNotNull() & (text != ""), compound))
-    return out.drop(*[c for c in out.columns if c.startswith("_s_")])
+    # A filter on a plain column would move below the staged arrays and compute them
+    # again for every word; it can't pass a generated one.
+    score = F.explode(F.array(F.when(text.isNotNull() & (text != ""), compound)))
+    kept = [c for c in df.columns if c != out_col]
+    return scored.select(*kept, score.alias(out_col))

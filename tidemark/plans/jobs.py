@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import catalog, compare, dedup, intervals, lexicon, metrics, news, prices, quality, sentiment
 from tidemark.operators import series
-from tidemark.plans import gold, pages, silver
+from tidemark.plans import gold, pages, refresh, silver
 from tidemark.sources import archives, charts, crypto, feeds, lake
+from tidemark.schemas import SILVER_COLUMNS
 from tidemark.session import cut_lineage, shared_dir
 from tidemark.sources.tables import read_table
 
@@ -88,6 +89,11 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return daily_returns_table(spark, root)
 
 
+def unusual_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Abnormal daily returns, and whether an abnormal amount of news came with them."""
+    return prices.unusual_moves(daily_returns_table(spark, root), news_volume_table(spark, root))
+
+
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return prices.rolling_volatility(daily_returns_table(spark, root))
 
@@ -291,13 +297,18 @@ RUN_INGEST_DATE = "2025-03-31"
 RUN_INGESTED_AT = "2025-03-31T00:00:00"
 
 
+def land(spark: SparkSession, records: DataFrame, feed: str) -> DataFrame:
+    """Land records in a new lake folder; returns what lies there."""
+    return refresh.land(records, shared_dir(spark, "lake"), feed, RUN_INGEST_DATE)
+
+
 def ingest_stock_archive(spark: SparkSession, root: str) -> DataFrame:
-    return archives.ingest_stock_archive(read_table(spark, root, "stock_lines"), RUN_INGESTED_AT)
+    return land(spark, archives.ingest_stock_archive(read_table(spark, root, "stock_lines"), RUN_INGESTED_AT), "stocks")
 
 
 def ingest_recent_stock_files(spark: SparkSession, root: str, records: int = 1_000_000) -> DataFrame:
-    return archives.ingest_recent_stock_files(read_table(spark, root, "stock_lines"),
-                                              RUN_INGESTED_AT, records=records)
+    return land(spark, archives.ingest_recent_stock_files(read_table(spark, root, "stock_lines"),
+                                                          RUN_INGESTED_AT, records=records), "stocks")
 
 
 def explode_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -305,16 +316,18 @@ def explode_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_crypto_archive(spark: SparkSession, root: str) -> DataFrame:
-    return crypto.ingest_crypto_archive(read_table(spark, root, "crypto_csv_rows"), RUN_INGESTED_AT)
+    records = crypto.ingest_crypto_archive(read_table(spark, root, "crypto_csv_rows"), RUN_INGESTED_AT)
+    parts = [land(spark, part, feed) for feed, part in refresh.crypto_feeds(records).items()]
+    return parts[0].unionByName(parts[1])
 
 
 def ingest_crypto_candles(spark: SparkSession, root: str) -> DataFrame:
-    return crypto.ingest_crypto_candles(read_table(spark, root, "candle_payloads"),
-                                        read_table(spark, root, "coins"), RUN_INGESTED_AT)
+    return land(spark, crypto.ingest_crypto_candles(read_table(spark, root, "candle_payloads"),
+                                                    read_table(spark, root, "coins"), RUN_INGESTED_AT), "crypto_live")
 
 
 def ingest_intraday_charts(spark: SparkSession, root: str) -> DataFrame:
-    return charts.ingest_intraday_charts(read_table(spark, root, "chart_payloads"), RUN_INGESTED_AT)
+    return land(spark, charts.ingest_intraday_charts(read_table(spark, root, "chart_payloads"), RUN_INGESTED_AT), "intraday")
 
 
 def parse_feed_items(spark: SparkSession, root: str) -> DataFrame:
@@ -329,10 +342,10 @@ def match_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_news_feeds(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.ingest_news_feeds(read_table(spark, root, "feed_documents"),
-                                   read_table(spark, root, "coins"),
-                                   read_table(spark, root, "stock_lines"),
-                                   RUN_INGEST_DATE, RUN_INGESTED_AT)
+    return land(spark, feeds.ingest_news_feeds(read_table(spark, root, "feed_documents"),
+                                               read_table(spark, root, "coins"),
+                                               read_table(spark, root, "stock_lines"),
+                                               RUN_INGEST_DATE, RUN_INGESTED_AT), "news_rss")
 
 
 def feed_request_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -352,8 +365,17 @@ def query_gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return gold.gold_tables(silver_rows(spark, root))
 
 
-def build_silver(spark: SparkSession, root: str) -> DataFrame:
-    return silver_table(spark, root)
+def build_silver(spark: SparkSession, root: str, ingest_date: str | None = None) -> DataFrame:
+    """Clean one or all ingest dates into a new lake's Silver layer; returns its rows."""
+    folder = shared_dir(spark, "lake")
+    silver.write_clean(bronze(spark, root), folder, ingest_date)
+    return lake.read_silver(spark, folder).select(*SILVER_COLUMNS)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a new lake from all raw inputs, Bronze to Gold; returns the run's metrics."""
+    inputs = {name: read_table(spark, root, name) for name in refresh.INPUTS}
+    return refresh.full_refresh(spark, inputs, shared_dir(spark, "lake"), RUN_INGEST_DATE, RUN_INGESTED_AT)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

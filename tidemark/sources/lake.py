@@ -81,7 +81,8 @@ def write_silver(silver: DataFrame, root: str) -> None:
     Rows are sorted by ticker and date within each file, so Parquet min/max
     statistics skip row groups for ticker and date filters.
     """
-    (silver.sortWithinPartitions("ticker", "date")
+    # Rows of one partition meet in few tasks, so that a run writes few files; large partitions are split again.
+    (silver.hint("rebalance", "source_type", "partition_date").sortWithinPartitions("source_type", "partition_date", "ticker", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_type", "partition_date").parquet(f"{root.rstrip('/')}/silver"))
 
