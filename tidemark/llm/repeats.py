@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.packing import pack, pack_sorted, pack_text, unpack, unpack_sorted, unpack_text
-from tidemark.llm.words import hash_spans, mix
+from tidemark.llm.words import gram_hashes, hash_spans, mix
 from tidemark.session import cut_lineage
 
 LENGTH = 50
@@ -89,9 +89,8 @@ class _Passages:
 
     def _runs(self, at: int, free: np.ndarray) -> tuple[np.ndarray, ...]:
         data = self.data[at : at + STEP + self.length - 1]
-        place = np.arange(len(data) - ANCHOR + 1)
-        grams = hash_spans(data, place, place + ANCHOR)
-        least, width, wanted = (grams & ~_PLACE) | place.astype(np.uint64), 1, self.length - ANCHOR + 1
+        grams = gram_hashes(data, ANCHOR)
+        least, width, wanted = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), 1, self.length - ANCHOR + 1
         while width < wanted:
             step = min(width, wanted - width)
             least = np.minimum(least[:-step], least[step:])

@@ -76,6 +76,13 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return out
 
 
+def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` bytes in a row, the same as ``hash_spans`` gives; for less than 4 MB of data."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * _POWER[: len(data)], out=total[1:])
+    return mix((total[width:] - total[: -width]) * _INVERSE[: len(data) - width + 1] + np.uint64(width))
+
+
 def lower_bytes(text: str | None) -> np.ndarray:
     """The UTF-8 bytes of a text with A-Z in lower case (null counts as empty)."""
     return _LOWER[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
