@@ -13,7 +13,12 @@ REACH = 3  # words that a negation acts on
 
 
 def lexicon_scores(records: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(headline, hits, sentiment, sentiment_label) for each distinct news headline.
+    """(headline, hits, sentiment, sentiment_label) for each distinct news headline."""
+    return score_headlines(records.filter(F.col("source_type").isin(NEWS_TYPES)), lexicon)
+
+
+def score_headlines(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(headline, hits, sentiment, sentiment_label) for each distinct ``headline`` of any rows.
 
     A word's valence is the mean of its lexicon entries between -4 and 4.
     Words meet the lexicon in a join, so its size doesn't matter; a headline
@@ -21,7 +26,7 @@ def lexicon_scores(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     valences = (lexicon.filter(F.col("valence").between(-4, 4)).groupBy(F.lower("token").alias("word"))
                 .agg(F.avg("valence").alias("valence")))
-    heads = records.filter(F.col("source_type").isin(NEWS_TYPES) & F.col("headline").isNotNull()).select("headline").distinct()
+    heads = rows.filter(F.col("headline").isNotNull()).select("headline").distinct()
     found = F.regexp_extract_all(F.lower("headline"), F.lit(r"[\p{L}\p{Nd}_']+"), F.lit(0))
     stripped = F.transform(found, lambda w: F.regexp_replace(w, "^'+|'+$", ""))
     split = heads.withColumn("words", F.filter(stripped, lambda w: w != ""))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.scalars import NEGATIVE_BOUND, POSITIVE_BOUND, sentiment_label
+from tidemark.operators.lexicon import score_headlines
 from tidemark.operators.quality import SILVER_ROWS_CTE, route_records
 from tidemark.operators.sentiment import score_sentiment
 from tidemark.session import allow_group_limit
@@ -34,11 +35,14 @@ def news_volume(silver: DataFrame) -> DataFrame:
             .groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("headline_count")))
 
 
-def news_headlines(silver: DataFrame, per_ticker: int = 2000, lexicon=None) -> DataFrame:
+def news_headlines(silver: DataFrame, per_ticker: int = 2000,
+                   lexicon: dict[str, float] | DataFrame | None = None) -> DataFrame:
     """Each ticker's newest ``per_ticker`` headlines, then scored and labelled.
 
     The cap is applied before scoring (a partial per-ticker limit runs before
-    the shuffle), so only kept headlines are scored.
+    the shuffle), so only kept headlines are scored.  ``lexicon`` gives the
+    words' valences; a table (token, valence) of any size gives the scores of
+    ``lexicon_scores``, each distinct headline scored once.
     """
     allow_group_limit(silver.sparkSession, per_ticker)
     news = route_records(silver, "news").filter(
@@ -51,6 +55,9 @@ def news_headlines(silver: DataFrame, per_ticker: int = 2000, lexicon=None) -> D
     kept = (news.withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") <= per_ticker)
             .select("date", "ticker", "headline", "url", "source"))
+    if isinstance(lexicon, DataFrame):
+        scores = score_headlines(kept, lexicon)
+        return kept.join(scores, "headline").select(*HEADLINE_COLUMNS)
     return (score_sentiment(kept, "headline", "sentiment", lexicon)
             .withColumn("sentiment_label", sentiment_label("sentiment"))
             .select(*HEADLINE_COLUMNS))

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import catalog, compare, dedup, intervals, lexicon, metrics, news, prices, quality, sentiment
-from tidemark.operators import series
+from tidemark.operators import catalog, compare, dedup, events, gaps, intervals, lexicon, metrics, news, prices
+from tidemark.operators import quality, sentiment, series
 from tidemark.plans import gold, pages, refresh, silver
 from tidemark.sources import archives, charts, crypto, feeds, lake
 from tidemark.schemas import SILVER_COLUMNS
@@ -94,6 +94,16 @@ def unusual_moves(spark: SparkSession, root: str) -> DataFrame:
     return prices.unusual_moves(daily_returns_table(spark, root), news_volume_table(spark, root))
 
 
+def find_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of trading days without a price, to be fetched again."""
+    return gaps.find_price_gaps(daily_prices_table(spark, root))
+
+
+def news_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """How prices move around good and bad news, beyond the market's own move."""
+    return events.news_event_study(daily_returns_table(spark, root), silver_rows(spark, root), lexicon_scores(spark, root))
+
+
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return prices.rolling_volatility(daily_returns_table(spark, root))
 
