@@ -85,18 +85,22 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     bare = F.translate(body, " \t\n\x0b\f\r", "")
     lines = F.filter(F.split(body, "\n"), lambda x: F.translate(x, " \t\x0b\f\r", "") != "")
     # Plain columns, because the optimiser would compute the fields of a struct once per use.
+    # Their names are longer than those of all columns of the input, so they replace none.
+    own = "_" * max(len(c) for c in docs.columns)
     staged = docs.withColumns({
-        "_words": words_of(F.col(text)), "_lines": lines, "_word_chars": F.length(bare).cast("long"),
-        "_n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long")})
-    hashed = staged.withColumn("_windows", window_hashes(F.col("_words")))
-    words, lines = F.col("_words"), F.col("_lines")
-    return hashed.withColumn("quality", F.struct(
-        F.size(words).cast("long").alias("n_words"), F.col("_word_chars").alias("word_chars"),
-        F.col("_n_symbols").alias("n_symbols"), F.size(lines).cast("long").alias("n_lines"),
+        f"{own}words": words_of(F.col(text)), f"{own}lines": lines, f"{own}word_chars": F.length(bare).cast("long"),
+        f"{own}symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long")})
+    words, lines = F.col(f"{own}words"), F.col(f"{own}lines")
+    hashed = staged.withColumn(f"{own}windows", window_hashes(words))
+    counts = F.struct(
+        F.size(words).cast("long").alias("n_words"), F.col(f"{own}word_chars").alias("word_chars"),
+        F.col(f"{own}symbols").alias("n_symbols"), F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("_windows")).alias("n_repeat_words"),
+        repeated_words(F.col(f"{own}windows")).alias("n_repeat_words"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"))
-    ).drop("_words", "_lines", "_word_chars", "_n_symbols", "_windows")
+    # A filter on a plain column would move below the staged arrays and split the text again
+    # for every window; it can't pass a generated one.
+    return hashed.select(*[F.col(f"`{c}`") for c in docs.columns if c != "quality"], F.explode(F.array(counts)).alias("quality"))
 
 
 def _measures(q: Column) -> dict[str, Column]:

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.session import cut_lineage
 
-DIGIT_BITS = 12
+DIGIT_BITS = 10
 VALUE_BITS = 20  # of a dimension's scaled value, in front of the tie-breakers
-KEY_BITS = 60
+TIE_BITS = 20  # of the text's hash, and again of the row's
+KEY_BITS = VALUE_BITS + 2 * TIE_BITS
+HEAVY_SHARE = 0.25  # of a shard; equal texts that weigh less are never split
 ROWS_PER_NUMBERING_TASK = 100_000
 
 
@@ -34,13 +36,14 @@ def _assign(tree: Split | int) -> Column:
     return F.when(F.col(tree.dimension) < tree.cut, _assign(tree.left)).otherwise(_assign(tree.right))
 
 
-def _cuts(placed: DataFrame, wanted: dict[int, float], tolerance: float) -> dict[int, int]:
+def _cuts(placed: DataFrame, wanted: dict[int, float], tolerance: float, heavy: float) -> dict[int, int]:
     """For each node, the value at which the bytes in front come nearest to the wanted sum.
 
     ``placed`` has ``node``, ``value`` and ``size``.  Each pass sums bytes by
     node and value digit and keeps, per node, only the digit in which the
     wanted sum is reached.  It stops when that digit's rows weigh less than the
-    tolerance.  Only one number per node reaches the driver.
+    tolerance, or when it is one group of equal texts of at most ``heavy``
+    bytes.  Only one number per node reaches the driver.
     """
     cuts = {node: 1 << KEY_BITS for node in wanted}  # where fewer bytes than wanted exist, all rows go left
     going_on = {node: (0, bytes_) for node, bytes_ in wanted.items()}
@@ -58,7 +61,7 @@ def _cuts(placed: DataFrame, wanted: dict[int, float], tolerance: float) -> dict
         found, before, going_on = {r["node"]: r["at"] for r in reached}, going_on, {}
         for node, at in found.items():
             left = before[node][1] - (at["upto"] - at["size"])
-            if at["size"] <= tolerance or shift == 0:
+            if at["size"] <= (heavy if shift == TIE_BITS else tolerance) or shift == 0:
                 cuts[node] = (at["digit"] + (2 * left > at["size"])) << shift
             else:
                 going_on[node] = (at["digit"], left)
@@ -87,7 +90,7 @@ def build_tree(rows: DataFrame, dimensions: list[str], leaves: int, total: int,
         widest = {r["node"]: max(dimensions, key=lambda d: (r[d], -dimensions.index(d))) for r in ranges}
         value = F.coalesce(*[F.when(F.col("node").isin([n for n, w in widest.items() if w == d]), F.col(d)) for d in dimensions])
         cuts = _cuts(cut_lineage(placed.select("node", "size", value.alias("value")), "shard-level"),
-                     {n: b * (c // 2) / c for n, (c, b) in open_nodes.items()}, tolerance * total / leaves)
+                     {n: b * (c // 2) / c for n, (c, b) in open_nodes.items()}, tolerance * total / leaves, HEAVY_SHARE * total / leaves)
         level = {}
         for node, (count, bytes_) in open_nodes.items():
             left = count // 2
@@ -104,8 +107,8 @@ def shard_by_metadata(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     The size of a document is its UTF-8 length plus 8.  Without ``shards``,
     there are as many as ``target_bytes`` asks for.  Dimensions are numeric
     columns; by default the language and the length of the text.  Ties are
-    broken by a hash of the text, so equal texts stay together unless a group
-    of them is too heavy for an even cut.  Null dimensions count as the least
+    broken by a hash of the text, so equal texts with equal dimensions stay
+    together unless a group of them weighs over ``HEAVY_SHARE`` of a shard.  Null dimensions count as the least
     value, null texts as empty.  An empty table gives no rows.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -125,9 +128,8 @@ def shard_by_metadata(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     def key(name: str) -> Column:
         low, high = spans[f"{name}_min"] or 0.0, spans[f"{name}_max"] or 0.0
         scaled = F.coalesce((F.col(name) - low) / ((high - low) or 1.0), F.lit(0.0)) * ((1 << VALUE_BITS) - 1)
-        tie_bits = (KEY_BITS - VALUE_BITS) // 2
-        tie = lambda c: F.shiftrightunsigned(c, 64 - tie_bits)
-        return F.shiftleft(scaled.cast("long"), 2 * tie_bits) + F.shiftleft(tie("text_hash"), tie_bits) + tie("row_hash")
+        tie = lambda c: F.shiftrightunsigned(c, 64 - TIE_BITS)
+        return F.shiftleft(scaled.cast("long"), 2 * TIE_BITS) + F.shiftleft(tie("text_hash"), TIE_BITS) + tie("row_hash")
 
     keyed = rows.select("doc_id", "size", "text_crc32", "row_hash", *[key(n).alias(n) for n in names])
     placed = keyed.withColumn("shard", _assign(build_tree(keyed, names, leaves, total)))

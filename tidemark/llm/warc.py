@@ -66,7 +66,7 @@ def encode_record(record_id: str, url: str | None, payload: bytes, refers_to: st
 
 
 def decode_record(data: bytes) -> dict | None:
-    """The fields of an uncompressed record, or None if it isn't one."""
+    """The fields of an uncompressed record, or None if it isn't one or has no valid length."""
     head, found, body = data.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"WARC/1."):
         return None
@@ -74,12 +74,15 @@ def decode_record(data: bytes) -> dict | None:
     get = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}.get
     bare = lambda v: v and re.sub("^<(urn:record:)?|>$", "", v)
     kind = get("warc-type", "")
-    body = body[: int(get("content-length", "0"))]
+    length, full = get("content-length", "0"), get("x-payload-length", "")
+    if not length.isdecimal():
+        return None
+    body = body[: int(length)]
     payload = body.partition(b"\r\n\r\n")[2] if "application/http" in get("content-type", "") else body
     return {"record_id": bare(get("warc-record-id")), "record_type": kind, "url": get("warc-target-uri"),
             "refers_to": bare(get("warc-refers-to")),
             "payload_digest": (get("warc-payload-digest") or f"sha1:{payload_digest(payload)}").removeprefix("sha1:"),
-            "payload_bytes": int(get("x-payload-length") or len(payload)),
+            "payload_bytes": int(full) if full.isdecimal() else len(payload),
             "payload": None if kind == "revisit" else payload}
 
 
