@@ -18,6 +18,7 @@ from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 SHARDS = 24
+MIN_ITEM_CHARS = 40  # shorter benchmark items are phrases that any document may hold
 
 
 def _matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -44,8 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a copy of a benchmark item."""
-    return _matching(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
+    """Documents without a copy of a benchmark item of at least ``MIN_ITEM_CHARS`` characters."""
+    items = read_table(spark, sf_dir, "benchmark").filter(F.length(F.trim("text")) >= MIN_ITEM_CHARS)
+    return _matching(docs, find_leaks(docs, items), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
