@@ -19,32 +19,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 _GPL = "(?:gnu|the) general public licen[sc]e"
+_LGPL = "(?:lesser|library) general public licen[sc]e"
 
 
-def _versioned(name: str, version: int) -> str:
+def _versioned(name: str, version: str) -> str:
     """A pattern for a license name and its version, also in forms like "v3", "either version 3" and "version 2 or 3"."""
     mark = "(?:version |v |v)"
     return rf" {name} (?:(?:[^ \d]+ ){{0,4}}?{mark})?(?:\d (?:\d )?(?:or |and )+{mark}?)*{version} "
 
 
+def _free_software(name: str) -> str:
+    """The header that the Free Software Foundation asks for, up to the version's number."""
+    return f"you can redistribute it and or modify it under the terms of the {name} as published by the free software foundation either version"
+
+
+def _published(name: str, version: str) -> str:
+    """A pattern for a license name and the version that such a header gives."""
+    return rf" {name} as published by the free software foundation (?:either )?version {version} "
+
+
 # Label and words of license notices, as their publishers ask authors to write them, and a
 # pattern for what tells the license from others with nearly the same notice.
 TEMPLATES = (
     ("mit", "released under the mit license",
      " under (?:(?:the|terms|of|conditions|permissive|free|open|source) )*mit | mit (?:[^ ]+ )?licen[sc]e "),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the apache license version 2 0", _versioned("apache(?: software)?(?: licen[sc]e)?", 2)),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", _versioned(_GPL, 3)),
-    ("gpl-2", "this work is licensed under the gnu general public license version 2", _versioned(_GPL, 2)),
+    ("apache-2", "licensed under the apache license version 2 0", _versioned("apache(?: software)?(?: licen[sc]e)?", "2")),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", _versioned(_GPL, "3")),
+    ("gpl-2", "this work is licensed under the gnu general public license version 2", _versioned(_GPL, "2")),
+    ("gpl-3", _free_software("gnu general public license"), _published(_GPL, "3")),
+    ("gpl-2", _free_software("gnu general public license"), _published(_GPL, "2")),
+    ("lgpl-3", _free_software("gnu lesser general public license"), _published(_LGPL, "3")),
+    ("lgpl-2.1", _free_software("gnu lesser general public license"), _published(_LGPL, "2 1")),
+    ("lgpl-3", "this work is licensed under the gnu lesser general public license version 3", _versioned(_LGPL, "3")),
+    ("lgpl-2.1", "this work is licensed under the gnu lesser general public license version 2 1", _versioned(_LGPL, "2 1")),
+    ("lgpl", "under the terms of the gnu lesser general public license", f" {_LGPL} "),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
      f" {_GPL} "),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by-nc", "licensed under cc by nc 4 0", " cc by nc "),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", " attribution (?!non|share|no |noderiv)"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
-     _versioned("mozilla public licen[sc]e", 2)),
+     _versioned("mozilla public licen[sc]e", "2")),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("proprietary", "all rights reserved"),
 )
+# Label and identifier in lines like "SPDX-License-Identifier: GPL-3.0-or-later", as plain words.
+IDENTIFIERS = (
+    ("mit", "mit"), ("apache-2", "apache 2 0"), ("gpl-3", "gpl 3 0"), ("gpl-2", "gpl 2 0"), ("lgpl-3", "lgpl 3 0"),
+    ("lgpl-2.1", "lgpl 2 1"), ("bsd", "bsd [234] clause"), ("isc", "isc"), ("mpl-2", "mpl 2 0"), ("unlicense", "unlicense"),
+    ("cc-by", r"cc by \d"), ("cc-by-nc", r"cc by nc \d"),
+)
+TEMPLATES += tuple((label, "spdx license identifier", f" spdx license identifier {name} ") for label, name in IDENTIFIERS)
 # Label and phrase whose words must stand one after another.
 PHRASES = (
     ("mit", "under the mit license"),
@@ -116,7 +144,10 @@ class TemplateIndex:
         return [(t, n / len(self.sets[t])) for t, n in sorted(best.items()) if n >= self.need[t]]
 
     def find(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """Every notice as its first word, its template and the share of the template's words in it."""
+        """Every notice as its first word, its template and the share of the template's words in it.
+
+        A notice gives way to one that overlaps it and names a version of the same license.
+        """
         found = []
         for template, _ in self.match(set(words)):
             wanted, notices = set(self.sets[template]), []
@@ -131,8 +162,11 @@ class TemplateIndex:
                     notices.append((start, end, len(held)))
                 elif len(held) > notices[-1][2] or (len(held), end) == (notices[-1][2], notices[-1][1]):
                     notices[-1] = (start, end, len(held))
-            found += [(start, template, n / len(wanted)) for start, _, n in notices]
-        return sorted(found)
+            found += [(start, end, template, n / len(wanted)) for start, end, n in notices]
+        versioned = {(self.labels[t].rpartition("-")[0], word) for start, end, t, _ in found if self.labels[t][-1].isdigit()
+                     for word in range(start, end)}
+        return sorted((start, t, share) for start, end, t, share in found
+                      if not any((self.labels[t], word) in versioned for word in range(start, end)))
 
 
 _RESULT = ("doc_id bigint, n_words bigint, phrases array<struct<label:string,word:bigint>>, "

@@ -37,9 +37,11 @@ def text_features(text: str | None) -> np.ndarray:
     """Distinct hashed words and word beginnings of a whole text; none for an empty one."""
     data = lower_bytes(text)
     start, end = word_bounds(data)
-    letters = data > 96  # punctuation around a word isn't part of it
-    inner = np.maximum.accumulate(np.where(letters, np.arange(1, len(data) + 1), 0)) if len(data) else data
-    end = np.maximum(inner[end - 1], start + 1) if len(start) else end
+    if len(start):  # punctuation around a word isn't part of it, unless there is nothing else
+        letters, place = data > 96, np.arange(len(data))
+        first = np.minimum.accumulate(np.where(letters, place, len(data))[::-1])[::-1][start]
+        start = np.where(first < end, first, start)
+        end = np.maximum(np.maximum.accumulate(np.where(letters, place + 1, 0))[end - 1], start + 1)
     found = [hash_spans(data, start, end)]
     for k, width in enumerate(PREFIXES, 1):
         long = end - start >= width
