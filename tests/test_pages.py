@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import gold, jobs, pages
+from tidemark.sources import lake
 from tests.conftest import data_dir
 
 ROOT_SCALE = "sf0.001"
@@ -58,3 +60,26 @@ def test_table_page_filters_orders_and_counts(spark):
     assert unknown.first()["filtered_total"] == table.count()
     with pytest.raises(ValueError):
         gold.table_page(table, "not_a_table")
+
+
+def test_pages_by_position_join_without_gaps(spark):
+    days = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(days[i % 3], [None, "A", "B"][i % 5 % 3], i % 2 * 0.5 if i % 4 else None) for i in range(40)]  # many are equal
+    table = spark.createDataFrame(rows + [rows[1]] * 9, "date date, ticker string, return_pct double").repartition(3)
+    expected = [tuple(r) for r in table.orderBy(*gold.page_order(table, "daily_returns")).collect()]
+    walked, last = [], None
+    while page := gold.table_page_after(table, "daily_returns", last, limit=7).collect():
+        walked += page
+        last = page[-1]
+    assert [tuple(r)[:-1] for r in walked] == expected
+    assert len(set(walked)) == len(expected)
+
+
+def test_late_pages_skip_files_by_their_statistics(spark, scratch):
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(i % 50), f"T{i:04}", 1.0) for i in range(2000)]
+    lake.write_gold(spark.createDataFrame(rows, "date date, ticker string, return_pct double"), "daily_returns", scratch, "2024-03-01")
+    table = spark.read.parquet(lake.gold_path(scratch, "daily_returns"))
+    after = table.orderBy(*gold.page_order(table, "daily_returns")).withColumn("copy", F.lit(1)).tail(3)[0]
+    late = gold.table_page_after(table, "daily_returns", after)
+    assert late.count() == 2
+    assert "LessThanOrEqual(date,2024-01-01)" in late._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +132,24 @@ def test_correlation_constant_and_disjoint_series(spark):
     assert m[("A", "B")] == m[("B", "A")] and 0.99 < m[("A", "B")][1] <= 1.0
 
 
+def test_correlation_tiles_match_a_plain_comparison(spark):
+    rng = np.random.default_rng(5)
+    base, rows = rng.normal(size=40), []
+    for k in range(11):
+        x = 1e4 * (k == 3) + base * (k % 3) + rng.normal(size=40) * (k != 7)  # one far from 0, one nearly a multiple of another
+        rows += [(f"T{k}", dt.date(2021, 1, 1) + dt.timedelta(int(d)), float(x[d])) for d in range(40) if rng.random() < 0.7]
+    rows += [("FLAT", dt.date(2021, 1, d), 0.1 if d < 20 else 7.0) for d in range(1, 32)]
+    recent = spark.createDataFrame(rows, "ticker string, date date, return_pct double")
+    wide = pd.DataFrame(rows, columns=["ticker", "date", "x"]).pivot(index="date", columns="ticker", values="x")
+    got = compare.correlation_matrix(recent, tile_tickers=3).collect()
+    assert len(got) == 12 * 12 == len({(r["ticker_a"], r["ticker_b"]) for r in got})
+    for r in got:
+        both = wide[[r["ticker_a"]]].assign(other=wide[r["ticker_b"]]).dropna().to_numpy()
+        flat = len(both) < 2 or (both == both[0]).all(axis=0).any()
+        assert r["shared_dates"] == len(both)
+        assert r["r"] == pytest.approx(0 if flat else np.corrcoef(both.T)[0, 1], abs=1e-4)
+
+
 def test_histogram_puts_the_maximum_in_the_last_bin(spark):
     recent = spark.createDataFrame([("A", dt.date(2021, 1, i), float(i)) for i in range(1, 11)],
                                    "ticker string, date date, return_pct double")

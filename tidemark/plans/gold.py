@@ -6,11 +6,12 @@ import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
 
 from tidemark.functions.scalars import ISO_DATE_PATTERN
 from tidemark.operators import news, prices
 from tidemark.operators.dedup import latest_ingest_records
+from tidemark.operators.prices import DAILY_PRICES_SQL
 from tidemark.schemas import GOLD_TABLE_NAMES, GOLD_TABLES
 from tidemark.session import cut_lineage
 from tidemark.sources.lake import write_gold
@@ -133,10 +134,24 @@ def table_page(table: DataFrame, name: str, limit: int = 50, offset: int = 0,
     ``text`` is matched as ``ILIKE '%text%'`` on ``column`` cast to text (its
     wildcards stay live); an unknown column or a non-ISO date is ignored.
     """
-    if name not in GOLD_TABLES:
-        raise ValueError(f"{name!r} is not a Gold table")
     limit = max(1, min(500, int(limit)))
     offset = max(0, int(offset))
+    order = page_order(table, name)
+    rows = filter_page(table, column, text, start, end)
+    total = rows.agg(F.count(F.lit(1)).alias("filtered_total"))
+    page = rows.orderBy(*order).offset(offset).limit(limit)
+    return page.crossJoin(F.broadcast(total))
+
+
+def page_order(table: DataFrame, name: str) -> list[F.Column]:
+    """The order of an allow-listed Gold table's rows: its declared order, ties by all columns."""
+    if name not in GOLD_TABLES:
+        raise ValueError(f"{name!r} is not a Gold table")
+    return [F.desc(c) if down else F.asc(c) for c, down in GOLD_TABLES[name].sort_columns(table.columns)]
+
+
+def filter_page(table: DataFrame, column: str | None, text: str | None, start: str | None, end: str | None) -> DataFrame:
+    """The rows that a page's filters keep (see ``table_page``)."""
     rows = table
     if column and text and column in table.columns:
         rows = rows.filter(F.col(column).cast("string").ilike(f"%{text}%"))
@@ -145,14 +160,43 @@ def table_page(table: DataFrame, name: str, limit: int = 50, offset: int = 0,
             rows = rows.filter(F.col("date") >= F.to_date(F.lit(start)))
         if end and re.match(ISO_DATE_PATTERN, end):
             rows = rows.filter(F.col("date") <= F.to_date(F.lit(end)))
-    order = []
-    for key in GOLD_TABLES[name].order:
-        col, _, direction = key.partition(" ")
-        order.append(F.desc(col) if direction == "desc" else F.asc(col))
-    tie = [F.asc(c) for c in table.columns]
-    total = rows.agg(F.count(F.lit(1)).alias("filtered_total"))
-    page = rows.orderBy(*order, *tie).offset(offset).limit(limit)
-    return page.crossJoin(F.broadcast(total))
+    return rows
+
+
+def table_page_after(table: DataFrame, name: str, after: Row | None = None, limit: int = 50, column: str | None = None,
+                     text: str | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The page that follows row ``after`` of an earlier page (None: the first page), with the filters of ``table_page``.
+
+    Unlike an offset, the position is a condition on the leading sort column,
+    which Parquet statistics of Gold files answer, so a late page reads only
+    the files behind it.  ``copy`` numbers equal rows from 1, so that pages
+    join without gaps or repeats also where a page ends among equal rows.
+    """
+    order = page_order(table, name)
+    columns = GOLD_TABLES[name].sort_columns(table.columns)
+    rows = filter_page(table, column, text, start, end)
+    seen, same = 0, F.lit(False)
+    if after is not None:
+        seen = after["copy"]
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(after[c])) for c, _ in columns])
+        reached = F.lit(True)  # equal rows stay; those already seen are skipped below
+        for c, down in reversed(columns):
+            reached = _behind(c, after[c], down) | (F.col(c).eqNullSafe(F.lit(after[c])) & reached)
+        first, down = columns[0]
+        if after[first] is not None:
+            bound = F.col(first) <= F.lit(after[first]) if down else F.col(first) >= F.lit(after[first])
+            rows = rows.filter(bound | F.col(first).isNull() if down else bound)
+        rows = rows.filter(reached)
+    page = rows.orderBy(*order).offset(seen).limit(max(1, min(500, int(limit))))
+    copies = F.row_number().over(Window.partitionBy(*table.columns).orderBy(F.lit(1)))
+    return page.withColumn("copy", copies + F.when(same, F.lit(seen)).otherwise(0)).orderBy(*order, "copy")
+
+
+def _behind(column: str, value: object, down: bool) -> F.Column:
+    """Rows that sort strictly behind ``value``; nulls come first in rising and last in falling order."""
+    if value is None:
+        return F.lit(False) if down else F.col(column).isNotNull()
+    return (F.col(column) < F.lit(value)) | F.col(column).isNull() if down else F.col(column) > F.lit(value)
 
 
 def _table_counts_sql() -> str:
@@ -187,6 +231,10 @@ UNION ALL SELECT 'total', CAST(sum(rows) AS BIGINT) FROM counts"""
 
 TABLE_COUNTS_SQL = _table_counts_sql()
 
+# The second page of 50 daily prices; their key is unique, so no row has copies.
+TABLE_PAGE_AFTER_SQL = f"""SELECT *, 1 AS copy FROM ({DAILY_PRICES_SQL})
+ORDER BY date DESC NULLS LAST, ticker NULLS FIRST, source NULLS FIRST LIMIT 50 OFFSET 50"""
+
 
 def _gold_from_silver_sql(select: str) -> str:
     """DuckDB statement over ``bronze_records``: current Silver, the nine tables, then ``select``."""

@@ -424,6 +424,15 @@ def table_page(spark: SparkSession, root: str, name: str = "daily_prices", limit
     return gold.table_page(table, name, limit, offset, column, text, start, end)
 
 
+def table_page_after(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """The second page of daily prices, found by the last row of the first one in a written Gold table."""
+    folder = shared_dir(spark, "lake")
+    lake.write_gold(daily_prices(spark, root), "daily_prices", folder, RUN_INGESTED_AT)
+    table = spark.read.parquet(lake.gold_path(folder, "daily_prices")).drop("updated_at")
+    first = gold.table_page_after(table, "daily_prices", limit=limit).tail(1)
+    return gold.table_page_after(table, "daily_prices", first[0] if first else None, limit)
+
+
 def lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
     """Tone of every news headline by the lexicon table."""
     return lexicon.lexicon_scores(bronze(spark, root), read_table(spark, root, "sentiment_lexicon"))

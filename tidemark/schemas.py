@@ -56,6 +56,11 @@ class GoldTable:
     decimals: dict[str, tuple[int, int]] = field(default_factory=dict)
     order: list[str] = field(default_factory=list)
 
+    def sort_columns(self, columns: list[str]) -> list[tuple[str, bool]]:
+        """A total order of rows with ``columns``: each column and whether it falls, the declared order first."""
+        declared = {c: way == "desc" for c, _, way in (key.partition(" ") for key in self.order)}
+        return list(declared.items()) + [(c, False) for c in columns if c not in declared]
+
 
 PRICE = (18, 8)
 

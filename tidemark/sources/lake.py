@@ -110,7 +110,8 @@ def write_gold(df: DataFrame, table: str, root: str, updated_at: str) -> None:
     """Full refresh of one Gold table in its declared shape, stamped with ``updated_at``.
 
     Declared decimals are applied on the way out; the caller checks the
-    table's constraints first.
+    table's constraints first.  Files follow the table's order, so that their
+    statistics lead a page or a date filter to the few files that it needs.
     """
     spec = GOLD_TABLES[table]
     cols = []
@@ -121,7 +122,8 @@ def write_gold(df: DataFrame, table: str, root: str, updated_at: str) -> None:
         else:
             cols.append(F.col(c))
     out = df.select(*cols, F.to_timestamp(F.lit(updated_at)).alias("updated_at"))
-    out.write.mode("overwrite").parquet(gold_path(root, table))
+    order = [F.desc(c) if down else F.asc(c) for c, down in spec.sort_columns(spec.columns)]
+    out.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(gold_path(root, table))
 
 
 def write_gold_jdbc(df: DataFrame, table: str, url: str, properties: dict[str, str]) -> None:
