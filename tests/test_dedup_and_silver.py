@@ -161,3 +161,12 @@ def test_minhash_signatures_equal_brute_force(spark):
     assert set(got) == {"a", "b"}
     for key in got:
         assert got[key] == [min(spark_xxhash64(i, s) for s in sets[key]) for i in range(16)]
+
+
+def test_signatures_make_no_row_per_hash(spark):
+    rows = [("a", ["x y", "y z"]), ("a", ["z z"]), ("b", ["x y"]), (None, ["q"])]
+    found = dedup.minhash_signatures(spark.createDataFrame(rows, "external_id string, shingles array<string>"), 8)
+    got = {r["external_id"]: list(r["signature"]) for r in found.collect()}
+    sets = {"a": ["x y", "y z", "z z"], "b": ["x y"], None: ["q"]}
+    assert got == {key: [min(spark_xxhash64(i, s) for s in texts) for i in range(8)] for key, texts in sets.items()}
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
