@@ -36,3 +36,15 @@ def test_landed_files_are_compressed(spark, scratch):
     lake.write_bronze(rows, scratch, "crypto_news", "2025-01-06")
     assert all(f.endswith(".json.gz") for f in glob.glob(f"{scratch}/bronze/crypto_news/2025-01-06/part-*"))
     assert sorted(r["headline"] for r in lake.read_bronze(spark, scratch).collect()) == ["one", "two"]
+
+
+def test_a_rebuilt_date_is_written_once_and_old_partitions_go(spark, scratch):
+    before = copies(spark, "rebuilt-silver")
+    lake.write_bronze(bronze_rows(spark, [news_row("b", "one two three four five six")]), scratch, "crypto_news", "2025-01-06")
+    incremental_silver(spark, scratch, f"{scratch}/progress")
+    assert [r["external_id"] for r in lake.read_silver(spark, scratch).collect()] == ["b"]
+    late = [{**news_row("a", None), "source_type": "news", "headline": "late"}]
+    lake.write_bronze(bronze_rows(spark, late), scratch, "crypto_news", "2025-01-06")  # in place of the earlier file
+    incremental_silver(spark, scratch, f"{scratch}/progress")
+    assert [r["external_id"] for r in lake.read_silver(spark, scratch).collect()] == ["a"]
+    assert copies(spark, "rebuilt-silver") == before
