@@ -48,3 +48,12 @@ def test_a_rebuilt_date_is_written_once_and_old_partitions_go(spark, scratch):
     incremental_silver(spark, scratch, f"{scratch}/progress")
     assert [r["external_id"] for r in lake.read_silver(spark, scratch).collect()] == ["a"]
     assert copies(spark, "rebuilt-silver") == before
+
+
+def test_gold_copies_only_what_its_tables_read(spark, scratch):
+    before = copies(spark, "current-silver")
+    rows = silver.build_silver(bronze_rows(spark, [news_row("a", "one"), news_row("b", "two")]))
+    counts = {r["table_name"]: r["rows"] for r in gold.build_gold(spark, rows, scratch, STAMP).collect()}
+    assert len(counts) == 9 and counts["news_headlines"] == counts["silver_sample"] == 2
+    (copy,) = copies(spark, "current-silver") - before
+    assert not {"dedup_hash", "publisher"} & set(spark.read.parquet(copy).columns)
