@@ -57,3 +57,13 @@ def test_gold_copies_only_what_its_tables_read(spark, scratch):
     assert len(counts) == 9 and counts["news_headlines"] == counts["silver_sample"] == 2
     (copy,) = copies(spark, "current-silver") - before
     assert not {"dedup_hash", "publisher"} & set(spark.read.parquet(copy).columns)
+
+
+def test_a_contract_is_checked_in_one_pass(spark):
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(day, "A", 1.0), (day, "A", None), (None, "B", 1e9), (None, "B", 2.0), (day, None, 3.0)],
+                                 "date date, ticker string, return_pct double")
+    found = gold.check_contract(rows, "daily_returns")
+    assert [tuple(r) for r in found.collect()] == [("daily_returns", 5, 2, 4, 1)]
+    assert [tuple(r) for r in gold.check_contract(rows.limit(0), "daily_returns").collect()] == [("daily_returns", 0, 0, 0, 0)]
+    assert "Join" not in optimized(found)
