@@ -31,9 +31,9 @@ def test_repeats_meet_without_their_hash(spark):
     assert "sha2(cast(concat_ws" not in optimized(staged.drop("dedup_hash"))
 
 
-def test_landed_files_are_compressed(spark, scratch):
+def test_landed_files_can_be_compressed(spark, scratch):
     rows = bronze_rows(spark, [news_row("a", "one"), news_row("b", "two")])
-    lake.write_bronze(rows, scratch, "crypto_news", "2025-01-06")
+    lake.write_bronze(rows, scratch, "crypto_news", "2025-01-06", gzipped=True)
     assert all(f.endswith(".json.gz") for f in glob.glob(f"{scratch}/bronze/crypto_news/2025-01-06/part-*"))
     assert sorted(r["headline"] for r in lake.read_bronze(spark, scratch).collect()) == ["one", "two"]
 
