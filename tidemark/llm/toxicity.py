@@ -20,6 +20,31 @@ from tidemark.llm.words import hash_spans, lower_bytes, mix, word_bounds
 
 FEATURE_BITS = 20
 PREFIXES = (4, 6)  # bytes; they carry inflected and compound forms
+FIT_BLOCK = 256  # texts whose features are summed at a time
+
+
+class FeatureRows(NamedTuple):
+    """The features of many texts end to end; those of text ``k`` reach from ``ends[k]`` to ``ends[k + 1]``."""
+
+    columns: np.ndarray
+    ends: np.ndarray
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for at in range(0, len(self.ends) - 1, FIT_BLOCK):
+            ends = self.ends[at : at + FIT_BLOCK + 1]
+            yield slice(at, at + len(ends) - 1), self.columns[ends[0] : ends[-1]].astype(np.intp), np.diff(ends)
+
+    def by_text(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each text's features."""
+        return np.concatenate([np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[columns], len(sizes))
+                               for _, columns, sizes in self._blocks()])
+
+    def by_feature(self, values: np.ndarray, width: int) -> np.ndarray:
+        """The sum of the values of each feature's texts."""
+        total = np.zeros(width)
+        for texts, columns, sizes in self._blocks():
+            np.add.at(total, columns, np.repeat(values[texts], sizes))
+        return total
 
 
 class Classifier(NamedTuple):
@@ -62,31 +87,33 @@ def fit_classifier(positive: list[np.ndarray], unlabelled: list[np.ndarray], pri
     base = float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
         return Classifier(weights, base)
-    seen = np.bincount(np.concatenate(positive), minlength=len(weights))
+    seen = np.zeros(len(weights), np.int32)
+    for text in positive:
+        seen[text] += 1
     kept = np.flatnonzero(seen >= min(min_texts, len(positive)))
     if not len(kept):
         return Classifier(weights, base)
     column = np.full(len(weights), -1, np.int32)
     column[kept] = np.arange(len(kept))
 
-    def matrix(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def rows(texts: list[np.ndarray]) -> FeatureRows:
         used = [c[c >= 0] for c in (column[t] for t in texts)]
-        return np.repeat(np.arange(len(texts)), [len(c) for c in used]), np.concatenate(used).astype(np.intp)
+        return FeatureRows(np.concatenate(used), np.cumsum([0, *map(len, used)]))
 
-    (pr, pc), (ur, uc) = matrix(positive), matrix(unlabelled)
+    pos, unl = rows(positive), rows(unlabelled)
     n_pos, n_unl = len(positive), len(unlabelled)
     w, b = np.zeros(len(kept)), base
     m, v = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     for step in range(1, rounds + 1):
-        p_pos = 1 / (1 + np.exp(-np.clip(np.bincount(pr, w[pc], n_pos) + b, -30, 30)))
-        p_unl = 1 / (1 + np.exp(-np.clip(np.bincount(ur, w[uc], n_unl) + b, -30, 30)))
+        p_pos = 1 / (1 + np.exp(-np.clip(pos.by_text(w) + b, -30, 30)))
+        p_unl = 1 / (1 + np.exp(-np.clip(unl.by_text(w) + b, -30, 30)))
         clean_risk = -np.log1p(-p_unl).mean() + prior * np.log1p(-p_pos).mean()
         g_pos, g_unl = prior * (p_pos - 1) / n_pos, np.zeros(n_unl)
         if clean_risk >= 0:
             g_pos, g_unl = g_pos - prior * p_pos / n_pos, p_unl / n_unl
         else:  # the estimate of the clean part fell below zero: step back out of it
             g_pos, g_unl = prior * p_pos / n_pos, -p_unl / n_unl
-        grad = np.append(np.bincount(pc, g_pos[pr], len(w)) + np.bincount(uc, g_unl[ur], len(w)), g_pos.sum() + g_unl.sum())
+        grad = np.append(pos.by_feature(g_pos, len(w)) + unl.by_feature(g_unl, len(w)), g_pos.sum() + g_unl.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         move = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-4)
         w, b = w - move[:-1], b - move[-1]

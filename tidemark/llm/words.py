@@ -7,6 +7,8 @@ Spark see the same words in every locale.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql import Column, functions as F
 
@@ -36,8 +38,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWER = _powers(_BASE, _CHUNK)
-_INVERSE = _powers(pow(_BASE, -1, 1 << 64), _CHUNK)
+@cache
+def _tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse for data of less than ``2**bits`` bytes."""
+    return _powers(_BASE, 1 << bits), _powers(pow(_BASE, -1, 1 << 64), 1 << bits)
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +61,10 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     Spans longer than the chunk size are hashed chunk by chunk.
     """
     if len(data) < _CHUNK:
+        power, inverse = _tables(len(data).bit_length())
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[data] * _POWER[: len(data)], out=total[1:])
-        return mix((total[end] - total[start]) * _INVERSE[start] + (end - start).astype(np.uint64))
+        np.cumsum(_BYTE_CODE[data] * power[: len(data)], out=total[1:])
+        return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
@@ -78,9 +83,10 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` bytes in a row, the same as ``hash_spans`` gives; for less than 4 MB of data."""
+    power, inverse = _tables(len(data).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _POWER[: len(data)], out=total[1:])
-    return mix((total[width:] - total[: -width]) * _INVERSE[: len(data) - width + 1] + np.uint64(width))
+    np.cumsum(_BYTE_CODE[data] * power[: len(data)], out=total[1:])
+    return mix((total[width:] - total[: -width]) * inverse[: len(data) - width + 1] + np.uint64(width))
 
 
 def lower_bytes(text: str | None) -> np.ndarray:
