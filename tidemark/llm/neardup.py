@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.llm.words import mix, shingle_hashes, word_hashes
 from tidemark.session import cut_lineage, drop_written
@@ -44,11 +44,12 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return (best >> np.uint64(32)).astype(np.uint32)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band; equal minima in the same band give equal keys."""
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in signature.reshape(BANDS, ROWS).astype(np.uint64).T:
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One 64-bit key per signature and band; equal minima in the same band give equal keys."""
+    minima = signatures.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(minima), 1))
+    for k in range(ROWS):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + minima[:, :, k])
     return key.view(np.int64)
 
 
@@ -61,16 +62,33 @@ def _set_key(shingles: np.ndarray) -> int:
 def _shingle_documents(docs: DataFrame, text: str, doc_id: str, width: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, signatures = [], [], {None: None}  # equal sets are signed once
             for value in batch.column(2).to_pylist():
                 found = shingle_hashes(word_hashes(value), width)
                 sizes.append(len(found))
                 keys.append(_set_key(found) if len(found) else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                                             ["doc_id", "text_hash", "n_shingles", "class"])
+                if keys[-1] not in signatures:
+                    signatures[keys[-1]] = minhash(found).tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                                              pa.array([signatures[k] for k in keys], pa.binary())],
+                                             ["doc_id", "text_hash", "n_shingles", "class", "signature"])
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-            .mapInArrow(scan, "doc_id bigint, text_hash bigint, n_shingles bigint, class bigint"))
+            .mapInArrow(scan, "doc_id bigint, text_hash bigint, n_shingles bigint, class bigint, signature binary"))
+
+
+def _likely_among(rows: DataFrame, key: Column, hashes: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` is in the one column of ``hashes``, and few others.
+
+    All tasks get a map of 16 million bits, one for the first 24 bits of a hash.
+    So wide rows that a join would drop aren't shuffled for it, however many hashes there are.
+    """
+    word, bit = lambda h: F.shiftrightunsigned(h, 46), lambda h: F.shiftrightunsigned(h, 40).bitwiseAND(F.lit(63)).cast("int")
+    wanted = F.col(hashes.columns[0])
+    bits = (hashes.groupBy(word(wanted).alias("map_word"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(wanted))).alias("map_bits")))
+    return (rows.join(F.broadcast(bits), word(key) == F.col("map_word"))
+            .filter(F.getbit("map_bits", bit(key)) == 1).select(*rows.columns))
 
 
 def _texts_of(docs: DataFrame, rows: DataFrame, classes: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -78,21 +96,23 @@ def _texts_of(docs: DataFrame, rows: DataFrame, classes: DataFrame, text: str, d
     one = (rows.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash")).alias("m")).join(classes, "class", "left_semi")
            .select("class", F.col("m.doc_id").alias("id"), F.col("m.text_hash").alias("hash")))
     one = cut_lineage(one, "class-texts")
-    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return (_likely_among(texts, F.xxhash64("doc_id", "text_hash"), one.select(F.xxhash64("id", "hash")))
             .join(one, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
             .select("class", "text").dropDuplicates(["class"]))
 
 
-def _sign(texts: DataFrame, width: int) -> DataFrame:
-    """(class, signature, bands) of each text."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """(band, class, n) of the bands that ``n`` > 1 classes share."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = [minhash(shingle_hashes(word_hashes(t), width)) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in signatures], pa.binary()),
-                 pa.array([band_keys(s) for s in signatures], pa.list_(pa.int64()))], ["class", "signature", "bands"])
+            if batch.num_rows:
+                keys = band_keys(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(keys.ravel())],
+                                                 ["class", "band"])
 
-    return texts.mapInArrow(scan, "class bigint, signature binary, bands array<bigint>")
+    bands = signed.select("class", "signature").mapInArrow(spread, "class bigint, band bigint")
+    return bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -199,11 +219,8 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
             .select(F.least("class", "class_b").alias("a"), F.greatest("class", "class_b").alias("b")).distinct())
 
 
-def _link_classes(signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Components of the classes under all links that share a band."""
-    bands = signed.select("class", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = cut_lineage(bands.join(shared, "band"), "bands")
+def _link_classes(members: DataFrame, signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Components of the classes under all links that share a band, from the (band, class, n) of shared bands."""
     # The text that others were copied from shares more bands with them than they share with each other.
     weight = members.groupBy("class").agg(F.sum("n").alias("weight"))
     centre = members.join(weight, "class").groupBy("band").agg(F.max(F.struct("weight", "class")).alias("m")).select("band", F.col("m.class").alias("a"))
@@ -235,22 +252,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     without an id take part in links; a component of such rows alone has no
     id, and they are kept.  ``text_hash`` is Spark's ``xxhash64`` of the text.
     """
-    rows = cut_lineage(_shingle_documents(docs, text, doc_id, width), "shingled")
-    classes = rows.filter("class is not null").select("class").distinct()
-    signed = cut_lineage(_sign(_texts_of(docs, rows, classes, text, doc_id), width), "signatures")
+    scanned = cut_lineage(_shingle_documents(docs, text, doc_id, width), "shingled")
+    signed = cut_lineage(scanned.filter("class is not null").groupBy("class").agg(F.first("signature").alias("signature")), "signatures")
+    rows = cut_lineage(scanned.drop("signature"), "document-classes", replaces=scanned)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_hashes(word_hashes(t), width).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["class", "shingles"])
 
-    # Full sets are needed only where a class shares a band with another.
-    bands = signed.select("class", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    partnered = cut_lineage(bands.join(shared, "band", "left_semi").select("class").distinct(), "partnered")
+    # Signatures and full sets are needed only where a class shares a band with another.
+    members = cut_lineage(_shared_bands(signed), "bands")
+    partnered = cut_lineage(members.select("class").distinct(), "partnered")
+    signed = cut_lineage(_likely_among(signed, F.col("class"), partnered), "partnered-signatures", replaces=signed)
     sets = cut_lineage(_texts_of(docs, rows, partnered, text, doc_id)
                        .mapInArrow(shingles, "class bigint, shingles binary"), "shingle-sets")
-    parts = _link_classes(signed, sets, threshold)
+    parts = _link_classes(members, signed, sets, threshold)
     placed = (rows.join(parts, F.col("class") == F.col("node"), "left")
               .withColumn("part", F.coalesce("component", "class")).select("doc_id", "text_hash", "n_shingles", "part"))
     placed = cut_lineage(placed, "placed")
