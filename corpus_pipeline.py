@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.mixing import take_mix
-from tidemark.llm.neardup import near_duplicates
+from tidemark.llm.neardup import mark_likely, near_duplicates
 from tidemark.llm.queries import TOXIC
 from tidemark.llm.sharding import shard_by_metadata
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
@@ -22,10 +22,16 @@ MIN_ITEM_CHARS = 40  # shorter benchmark items are phrases that any document may
 
 
 def _matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """The documents that are (or aren't) in ``found``, by id and text."""
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("found_id")) & (F.xxhash64(docs["text"]) == F.col("found_hash"))
-    return docs.join(cut_lineage(found, "found"), same, how)
+    """The documents that are (or aren't) in ``found``, by id and text.
+
+    Only those that a map of ``found`` hits are shuffled and looked up; the others stay where they are.
+    """
+    found = cut_lineage(found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct(), "found")
+    key = lambda doc_id, text_hash: F.xxhash64(F.col(doc_id).cast("long"), text_hash)
+    marked = mark_likely(docs, key("doc_id", F.xxhash64("text")), found.select(key("found_id", F.col("found_hash"))))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash"))
+    looked_up = marked.filter("likely").join(found, same, how).select(*docs.columns)
+    return looked_up if how == "left_semi" else looked_up.unionByName(marked.filter("not likely").select(*docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

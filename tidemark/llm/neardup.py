@@ -15,6 +15,7 @@ No link between components is lost that way, and few pairs are ever made.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,29 +78,36 @@ def _shingle_documents(docs: DataFrame, text: str, doc_id: str, width: int) -> D
             .mapInArrow(scan, "doc_id bigint, text_hash bigint, n_shingles bigint, class bigint, signature binary"))
 
 
-def _likely_among(rows: DataFrame, key: Column, hashes: DataFrame) -> DataFrame:
-    """The rows whose 64-bit hash ``key`` is in the one column of ``hashes``, and few others.
+def mark_likely(rows: DataFrame, key: Column, hashes: DataFrame) -> DataFrame:
+    """Add ``likely``: true where the 64-bit hash ``key`` is in the one column of ``hashes``, and for few other rows.
 
     All tasks get a map of 16 million bits, one for the first 24 bits of a hash.
-    So wide rows that a join would drop aren't shuffled for it, however many hashes there are.
+    So wide rows that a join would drop, or leave as they are, aren't shuffled for it, however many hashes there are.
     """
     word, bit = lambda h: F.shiftrightunsigned(h, 46), lambda h: F.shiftrightunsigned(h, 40).bitwiseAND(F.lit(63)).cast("int")
     wanted = F.col(hashes.columns[0])
     bits = (hashes.groupBy(word(wanted).alias("map_word"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(wanted))).alias("map_bits")))
-    return (rows.join(F.broadcast(bits), word(key) == F.col("map_word"))
-            .filter(F.getbit("map_bits", bit(key)) == 1).select(*rows.columns))
+    return (rows.join(F.broadcast(bits), word(key) == F.col("map_word"), "left")
+            .select(*rows.columns, F.coalesce(F.getbit("map_bits", bit(key)) == 1, F.lit(False)).alias("likely")))
+
+
+def _likely_among(rows: DataFrame, key: Column, hashes: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` is in the one column of ``hashes``, and few others."""
+    return mark_likely(rows, key, hashes).filter("likely").select(*rows.columns)
 
 
 def _texts_of(docs: DataFrame, rows: DataFrame, classes: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(class, text) with one text for each class in ``classes``."""
+    # Plain columns instead of a null-safe comparison: rows that occur twice are then found where the join put them.
+    place = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("no_id"), F.col("text_hash")]
     one = (rows.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash")).alias("m")).join(classes, "class", "left_semi")
-           .select("class", F.col("m.doc_id").alias("id"), F.col("m.text_hash").alias("hash")))
-    one = cut_lineage(one, "class-texts")
+           .select("class", "m.*").select("class", *place))
+    one = cut_lineage(one, "class-places")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    return (_likely_among(texts, F.xxhash64("doc_id", "text_hash"), one.select(F.xxhash64("id", "hash")))
-            .join(one, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-            .select("class", "text").dropDuplicates(["class"]))
+    key = F.xxhash64("id", "no_id", "text_hash")
+    return (_likely_among(texts.select(*place, "text"), key, one.select(key)).join(one, ["id", "no_id", "text_hash"])
+            .dropDuplicates(["id", "no_id", "text_hash", "class"]).select("class", "text"))
 
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
@@ -115,8 +123,11 @@ def _shared_bands(signed: DataFrame) -> DataFrame:
     return bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold; signatures sort out most others first."""
+def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The pairs (a, b) whose full sets reach the threshold; signatures sort out most others first.
+
+    Texts travel instead of their sets, which take twice the room.
+    """
     least = int((threshold - ESTIMATE_MARGIN) * BANDS * ROWS)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +137,11 @@ def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: fl
                 yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = lru_cache(64)(lambda text: shingle_hashes(word_hashes(text), width))  # many pairs share a text
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = shingles(x), shingles(y)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(shared >= threshold * (len(x) + len(y) - shared) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -140,7 +152,8 @@ def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: fl
         return rows.select("a", "b", f"{value}_a", f"{value}_b")
 
     likely = cut_lineage(attach(pairs, signed, "signature").mapInArrow(estimate, "a bigint, b bigint"), "likely-pairs")
-    return cut_lineage(attach(likely, sets, "shingles").mapInArrow(compare, "a bigint, b bigint"), "found-links", replaces=likely)
+    texts = _likely_among(texts, F.col("class"), likely.select("a").union(likely.select("b")))
+    return cut_lineage(attach(likely, texts, "text").mapInArrow(compare, "a bigint, b bigint"), "found-links", replaces=likely)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -181,7 +194,7 @@ def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
 
 
-def _rare_pairs(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _rare_pairs(placed: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Pairs (a, b) of classes in different components that may reach the threshold, from (class, component).
 
     Shingles are ordered by the number of classes that hold them.  Of two sets
@@ -191,14 +204,14 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                found = np.frombuffer(batch.column(2)[k].as_py(), np.int64)
+                found = shingle_hashes(word_hashes(batch.column(2)[k].as_py()), width).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch.column(j)[k].as_py())) for j in (0, 1)]
                                                  + [pa.array(found), pa.array(np.full(len(found), len(found)))],
                                                  ["class", "component", "shingle", "size"])
 
-    held = cut_lineage(placed.join(sets, "class").select("class", "component", "shingles")
+    held = cut_lineage(placed.join(_likely_among(texts, F.col("class"), placed.select("class")), "class").select("class", "component", "text")
                        .mapInArrow(spread, "class bigint, component bigint, shingle bigint, size bigint"), "open-shingles")
-    holders = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    holders = (held.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("apart"))
                .filter("n > 1"))
     common = held.join(holders, "shingle")
     # Shingles of one class alone come first and join nothing, so they only take up places.
@@ -206,7 +219,7 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     size, least = F.col("size"), threshold / (1 + threshold)
     rare = (common.withColumns({"place": F.row_number().over(order), "shared": F.count("*").over(Window.partitionBy("class"))})
             .withColumn("place", F.col("place") + size - F.col("shared"))
-            .filter((F.col("place") <= size - F.ceil(size * threshold - 1e-9) + 1) & (F.col("x") < F.col("y")))
+            .filter((F.col("place") <= size - F.ceil(size * threshold - 1e-9) + 1) & F.col("apart"))
             .select("shingle", "class", "component", "size", "place"))
     rare = cut_lineage(rare, "rare-shingles", replaces=held)
     # The smaller set of a pair has to share more of its own, so fewer of its shingles need a look.
@@ -219,7 +232,7 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
             .select(F.least("class", "class_b").alias("a"), F.greatest("class", "class_b").alias("b")).distinct())
 
 
-def _link_classes(members: DataFrame, signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _link_classes(members: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Components of the classes under all links that share a band, from the (band, class, n) of shared bands."""
     # The text that others were copied from shares more bands with them than they share with each other.
     weight = members.groupBy("class").agg(F.sum("n").alias("weight"))
@@ -228,16 +241,16 @@ def _link_classes(members: DataFrame, signed: DataFrame, sets: DataFrame, thresh
                         .agg(F.count("*").alias("shared")), "stars")
     # The centre that shares the most bands is the likeliest link, and one link per class joins most groups.
     best = stars.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
-    links = _similar(best, signed, sets, threshold)
+    links = _similar(best, signed, texts, threshold, width)
     parts = connected_components(links)
-    links = links.unionByName(_similar(_apart(stars.select("a", "b"), parts), signed, sets, threshold))
+    links = links.unionByName(_similar(_apart(stars.select("a", "b"), parts), signed, texts, threshold, width))
     drop_written(stars)
     parts = connected_components(links)
     placed = members.join(parts, F.col("class") == F.col("node"), "left").select(
         "band", "class", F.coalesce("component", "class").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("band")
     open_ = cut_lineage(placed.join(mixed, "band", "left_semi").select("class", "component").distinct(), "open-classes", replaces=members)
-    return connected_components(links.unionByName(_similar(_rare_pairs(open_, sets, threshold), signed, sets, threshold)))
+    return connected_components(links.unionByName(_similar(_rare_pairs(open_, texts, threshold, width), signed, texts, threshold, width)))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = 0.75,
@@ -256,18 +269,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     signed = cut_lineage(scanned.filter("class is not null").groupBy("class").agg(F.first("signature").alias("signature")), "signatures")
     rows = cut_lineage(scanned.drop("signature"), "document-classes", replaces=scanned)
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_hashes(word_hashes(t), width).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["class", "shingles"])
-
-    # Signatures and full sets are needed only where a class shares a band with another.
+    # Signatures and texts are needed only where a class shares a band with another.
     members = cut_lineage(_shared_bands(signed), "bands")
     partnered = cut_lineage(members.select("class").distinct(), "partnered")
     signed = cut_lineage(_likely_among(signed, F.col("class"), partnered), "partnered-signatures", replaces=signed)
-    sets = cut_lineage(_texts_of(docs, rows, partnered, text, doc_id)
-                       .mapInArrow(shingles, "class bigint, shingles binary"), "shingle-sets")
-    parts = _link_classes(members, signed, sets, threshold)
+    texts = cut_lineage(_texts_of(docs, rows, partnered, text, doc_id), "class-texts")
+    parts = _link_classes(members, signed, texts, threshold, width)
     placed = (rows.join(parts, F.col("class") == F.col("node"), "left")
               .withColumn("part", F.coalesce("component", "class")).select("doc_id", "text_hash", "n_shingles", "part"))
     placed = cut_lineage(placed, "placed")
